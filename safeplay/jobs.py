@@ -12,9 +12,28 @@ from pyspark.sql import functions as F
 
 from safeplay.context import Register
 from safeplay.functions import integer_code, is_digits, literal_code, normalized_code, to_id
-from safeplay.operators.dedup import arrival_order, first_per_key
-from safeplay.plans import cleaning, regions, tables
-from safeplay.schemas import FACILITY_FIELDS
+from safeplay.operators import components, geocoding, proximity
+from safeplay.plans import (
+    accidents,
+    cleaning,
+    equipment,
+    history,
+    inspections,
+    managers,
+    prediction,
+    quality,
+    refresh,
+    regions,
+    tables,
+)
+from safeplay.schemas import FACILITY_TABLE
+from safeplay.session import run_folder
+from safeplay.sinks import files
+from safeplay.sinks.files import write_parquet
+from safeplay.sources.feeds import stream_source_path
+from safeplay.streaming import accidents as stream_accidents
+from safeplay.streaming import ingest as stream_ingest
+from safeplay.streaming import inspections as stream_inspections
 
 # --- cleaning ---------------------------------------------------------------
 
@@ -171,3 +190,324 @@ def region_profile_literal(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_json(spark: SparkSession, folder: str) -> DataFrame:
     return regions.profile_json(region_profile(spark, folder))
+
+
+# --- accidents --------------------------------------------------------------
+
+
+def accident_facility_match(spark: SparkSession, folder: str) -> DataFrame:
+    r = Register(spark, folder)
+    return accidents.accident_facility_match(r.clean_accidents, r.facility_table)
+
+
+def accidents_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    r = Register(spark, folder)
+    return accidents.accidents_by_region(r.accident_table, r.facility_table)
+
+
+def accidents_by_cause_month(spark: SparkSession, folder: str) -> DataFrame:
+    return accidents.accidents_by_cause_month(Register(spark, folder).accident_table)
+
+
+def accident_rate_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    r = Register(spark, folder)
+    return accidents.accident_rate_by_region(r.accident_table, r.facility_table)
+
+
+def repeat_accident_facilities(spark: SparkSession, folder: str) -> DataFrame:
+    r = Register(spark, folder)
+    return accidents.repeat_accident_facilities(r.accident_table, r.facility_table)
+
+
+def accidents_by_surface(spark: SparkSession, folder: str) -> DataFrame:
+    r = Register(spark, folder)
+    return accidents.accidents_by_surface(r.facility_table, r.accident_table)
+
+
+def accidents_by_place_type(spark: SparkSession, folder: str) -> DataFrame:
+    r = Register(spark, folder)
+    return accidents.accidents_by_place_type(r.facility_table, r.accident_table, r.place_types)
+
+
+def approx_distinct_facilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct facility codes with accidents per cause (HyperLogLog++)."""
+    table = Register(spark, folder).accident_table
+    return table.groupBy("cause_code").agg(
+        F.approx_count_distinct("facility_code", rsd=0.01).cast("bigint").alias("facility_estimate"))
+
+
+# --- equipment ------------------------------------------------------------
+
+
+def orphan_equipment(spark: SparkSession, folder: str) -> DataFrame:
+    r = Register(spark, folder)
+    return equipment.orphan_equipment(r.clean_equipment, r.facility_items)
+
+
+def duplicate_install_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    return equipment.duplicate_install_numbers(Register(spark, folder).equipment_table)
+
+
+def facilities_without_surface(spark: SparkSession, folder: str) -> DataFrame:
+    r = Register(spark, folder)
+    return equipment.facilities_without_surface(r.clean_facilities, r.latest_inspection, r.clean_equipment)
+
+
+def equipment_per_place_type(spark: SparkSession, folder: str) -> DataFrame:
+    r = Register(spark, folder)
+    return equipment.equipment_per_place_type(r.facility_table, r.equipment_table)
+
+
+def equipment_check_recency(spark: SparkSession, folder: str) -> DataFrame:
+    r = Register(spark, folder)
+    return equipment.equipment_check_recency(r.facility_table, r.equipment_table)
+
+
+def equipment_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    r = Register(spark, folder)
+    return equipment.equipment_type_counts(r.equipment_table, r.facility_table)
+
+
+def approx_top_equipment_types(spark: SparkSession, folder: str) -> DataFrame:
+    return equipment.top_equipment_types(equipment_type_counts(spark, folder))
+
+
+def surface_mix_by_setting(spark: SparkSession, folder: str) -> DataFrame:
+    return equipment.surface_mix_by_setting(Register(spark, folder).facility_table)
+
+
+# --- inspections ----------------------------------------------------------
+
+
+def uninspected_facilities(spark: SparkSession, folder: str) -> DataFrame:
+    r = Register(spark, folder)
+    inspected = r.clean_inspections.where(F.col("facility_id").isNotNull()).select("facility_id")
+    return (r.clean_facilities.select("facility_id", "facility_code").distinct()
+            .join(inspected, "facility_id", "left_anti"))
+
+
+def inspection_pass_rates(spark: SparkSession, folder: str) -> DataFrame:
+    r = Register(spark, folder)
+    return inspections.inspection_pass_rates(r.clean_inspections, r.facility_table)
+
+
+def agency_pass_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return inspections.agency_pass_rates(Register(spark, folder).clean_inspections)
+
+
+def inspection_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return inspections.inspection_intervals(Register(spark, folder).clean_inspections)
+
+
+def reinspection_turnaround(spark: SparkSession, folder: str) -> DataFrame:
+    return inspections.reinspection_turnaround(Register(spark, folder).clean_inspections)
+
+
+def late_inspection_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return inspections.late_inspection_rows(Register(spark, folder).clean_inspections)
+
+
+def overdue_inspections(spark: SparkSession, folder: str) -> DataFrame:
+    r = Register(spark, folder)
+    return inspections.overdue_inspections(r.facility_table, r.latest_inspection)
+
+
+def validity_lapses_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    r = Register(spark, folder)
+    return inspections.validity_lapses_by_month(r.facility_table, r.latest_inspection)
+
+
+def approx_interval_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of inspection gaps per region."""
+    r = Register(spark, folder)
+    gaps = inspections.inspection_intervals(r.clean_inspections)
+    regions_ = regions.with_region(r.facility_table).where(F.col("region").isNotNull())
+    rows = gaps.join(regions_.select("facility_id", "region"), "facility_id")
+    q = F.percentile_approx("gap_days", [0.5, 0.9], 10000)
+    return rows.groupBy("region").agg(F.count(F.lit(1)).alias("interval_count"), q.alias("q")).select(
+        "region", "interval_count", F.col("q")[0].cast("int").alias("median_gap_days"),
+        F.col("q")[1].cast("int").alias("p90_gap_days"))
+
+
+# --- managers -------------------------------------------------------------
+
+
+def feed_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return managers.feed_completeness(Register(spark, folder).feed_pages)
+
+
+def manager_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    r = Register(spark, folder)
+    return managers.manager_coverage(r.facility_table, r.clean_managers)
+
+
+def shared_managers(spark: SparkSession, folder: str) -> DataFrame:
+    return managers.shared_managers(Register(spark, folder).clean_managers)
+
+
+def manager_facility_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of facilities linked through shared managers."""
+    rows = Register(spark, folder).clean_managers
+    edges = rows.select(F.struct(F.lit(0).alias("kind"), F.col("facility_id").alias("id")).alias("src"),
+                        F.struct(F.lit(1).alias("kind"), F.col("manager_id").alias("id")).alias("dst"))
+    comp = components.connected_components(edges)
+    nodes = comp.select(F.col("node.kind").alias("kind"), F.col("node.id").alias("id"),
+                        F.col("component.id").alias("component_id"))
+    sizes = nodes.groupBy("component_id").agg(
+        F.count(F.when(F.col("kind") == 0, 1)).alias("facility_count"),
+        F.count(F.when(F.col("kind") == 1, 1)).alias("manager_count"))
+    facilities = nodes.where(F.col("kind") == 0).select(F.col("id").alias("facility_id"), "component_id")
+    return facilities.join(sizes, "component_id").select(
+        "facility_id", "component_id", "facility_count", "manager_count")
+
+
+# --- facility register ----------------------------------------------------
+
+
+def duplicate_facility_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Serials that are probably one facility: linked by a shared facility
+    code or identical coordinates, transitively."""
+    r = Register(spark, folder)
+    items = r.facility_items.where(is_digits(F.col("facility_id"))).select(
+        to_id(F.col("facility_id")).alias("facility_id"), "code1", "code2")
+    nodes = items.select("facility_id").distinct()
+    by_code = (items.where(F.col("code1").isNotNull() & F.col("code2").isNotNull())
+               .select("facility_id", normalized_code(F.col("code1"), F.col("code2")).alias("k")))
+    located = (r.location_rows.where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
+               .join(nodes, "facility_id", "left_semi")
+               .select("facility_id", F.to_json(F.struct("lat", "lng")).alias("k")))
+    edges = None
+    for linked in (by_code, located):
+        # Star edges: each serial to the smallest serial sharing its value,
+        # so a value shared by many serials adds one edge per serial, not all pairs.
+        hub = linked.groupBy("k").agg(F.min("facility_id").alias("hub"))
+        star = linked.join(hub, "k").select(F.col("facility_id").alias("src"), F.col("hub").alias("dst"))
+        edges = star if edges is None else edges.unionByName(star)
+    comp = components.connected_components(edges.where(F.col("src") != F.col("dst")))
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return (comp.join(sizes, "component").where(F.col("group_size") >= 2)
+            .select(F.col("node").alias("facility_id"), F.col("component").alias("group_id"), "group_size"))
+
+
+def nearby_facility_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Published facilities within 50 m of each other (haversine)."""
+    fac = Register(spark, folder).facility_table.select(F.col("facility_id").alias("id"), "lat", "lng")
+    pairs = proximity.pairs_within(fac, 50.0)
+    return pairs.select(F.col("id_a").alias("facility_id_a"), F.col("id_b").alias("facility_id_b"), "distance_m")
+
+
+def facility_register_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return history.facility_register(Register(spark, folder).facility_items)
+
+
+def facility_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.facility_change_history(Register(spark, folder).facility_items)
+
+
+def register_changes_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return history.register_changes_by_day(facility_change_history(spark, folder))
+
+
+def geocode_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing coordinates of location rows filled from geocoder answers."""
+    r = Register(spark, folder)
+    missing = r.location_rows.where(
+        F.col("address").isNotNull() & (F.col("lat").isNull() | F.col("lng").isNull()))
+    found = geocoding.geocode(missing.drop("lat", "lng"), r.geo_hits)
+    return found.select("row_no", "facility_id", "address",
+                        F.col("hit_lat").alias("lat"), F.col("hit_lng").alias("lng"))
+
+
+def reverse_geocode(spark: SparkSession, folder: str) -> DataFrame:
+    """The geocoder's address for each located row's exact coordinates."""
+    r = Register(spark, folder)
+    located = r.location_rows.where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
+    found = geocoding.reverse_geocode(located.drop("address"), r.geo_hits)
+    return found.select("row_no", "facility_id", "lat", "lng", F.col("hit_address").alias("address"))
+
+
+# --- checks, publishing and exports ---------------------------------------
+
+
+def table_contract_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.table_contract_violations(Register(spark, folder).published())
+
+
+def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the full reload into a new run folder and return its report."""
+    return refresh.daily_refresh(Register(spark, folder), run_folder(spark, "daily_refresh"))
+
+
+def refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop a reload before it publishes, then restart it in the same run
+    folder: staged feeds and built tables are reused, and the report is that
+    of the completed run."""
+    root = run_folder(spark, "refresh_restart")
+    r = Register(spark, folder)
+    try:
+        refresh.daily_refresh(r, root, stop_before="published")
+    except refresh.StoppedForTest:
+        pass
+    return refresh.daily_refresh(r, root)
+
+
+def json_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the accident table as JSON Lines and return (accident_id, line)."""
+    table = Register(spark, folder).accident_table
+    path = run_folder(spark, "json_export")
+    write_parquet(files.json_lines(table, "accident_id"), path)
+    return spark.read.parquet(path)
+
+
+def csv_export_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the facility table as multi-part and single-file CSV and read
+    the single file back with the table's schema."""
+    root = run_folder(spark, "csv_export")
+    snapshot = f"{root}/facility_table"
+    write_parquet(Register(spark, folder).facility_table, snapshot)
+    table = spark.read.parquet(snapshot)
+    files.write_csv(table, f"{root}/multi_part")
+    files.write_csv(table, f"{root}/single_file", single_file=True, sort_by="facility_id")
+    return files.read_csv(spark, f"{root}/single_file", FACILITY_TABLE)
+
+
+# --- prediction -----------------------------------------------------------
+
+
+def accident_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    r = Register(spark, folder)
+    return prediction.accident_risk_scores(
+        r.facility_table, r.equipment_table, r.clean_inspections, r.accident_table,
+        model_path=run_folder(spark, "risk_model"))
+
+
+def accident_cause_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return prediction.accident_cause_classifier(
+        Register(spark, folder).accident_table, model_path=run_folder(spark, "cause_model"))
+
+
+# --- streaming ------------------------------------------------------------
+
+
+def accident_stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "accident_stream")
+    q = stream_accidents.start(spark, stream_source_path(folder, "accident_items"),
+                               f"{root}/store", f"{root}/checkpoint")
+    q.awaitTermination()
+    return stream_accidents.daily_counts(spark, f"{root}/store")
+
+
+def inspection_stream_latest(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "inspection_stream")
+    q = stream_inspections.start(spark, stream_source_path(folder, "inspection_items"),
+                                 f"{root}/store", f"{root}/checkpoint")
+    q.awaitTermination()
+    return stream_inspections.current(spark, f"{root}/store")
+
+
+def feed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "feed_stream")
+    q = stream_ingest.start(spark, stream_source_path(folder, "inspection_items"),
+                            f"{root}/staged", f"{root}/checkpoint")
+    q.awaitTermination()
+    return stream_ingest.staged(spark, f"{root}/staged")

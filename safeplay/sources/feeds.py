@@ -18,3 +18,19 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read any Parquet table ``name`` from ``folder`` with its stored schema."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def stream_source_path(folder: str, name: str) -> str:
+    """Path pattern that streams the Parquet file(s) of feed ``name``.
+
+    A feed is staged either as one ``name.parquet`` file or as a folder of
+    files arriving over time; the pattern matches both."""
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
+def read_feed_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int = None):
+    """Stream feed ``name`` from ``path`` with its declared schema, oldest files first."""
+    reader = spark.readStream.schema(FEEDS[name]).option("latestFirst", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)
