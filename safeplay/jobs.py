@@ -429,6 +429,21 @@ def reverse_geocode(spark: SparkSession, folder: str) -> DataFrame:
 # --- checks, publishing and exports ---------------------------------------
 
 
+def dimension_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes with several names (all four dimensions) and place names with several codes."""
+    r = Register(spark, folder)
+    return quality.dimension_conflicts({
+        "accident_causes": (r.accident_causes, "cause_code", "cause_name"),
+        "operation_types": (r.operation_types, "operation_code", "operation_name"),
+        "place_types": (r.place_types, "place_code", "place_name"),
+        "surface_types": (r.surface_types, "surface_code", "surface_name"),
+    })
+
+
+def category_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return regions.category_cube(Register(spark, folder).facility_table)
+
+
 def table_contract_violations(spark: SparkSession, folder: str) -> DataFrame:
     return quality.table_contract_violations(Register(spark, folder).published())
 

@@ -85,3 +85,21 @@ def flag_violations(df: DataFrame, contract: TableContract) -> DataFrame:
     return keyed.withColumn("broken_rule", expr).drop("key_rows")
 
 
+
+
+def dimension_conflicts(dimensions: dict, name_conflicts=("place_types",)) -> DataFrame:
+    """Codes with several names, and (for ``name_conflicts``) names with
+    several codes.  ``dimensions`` maps a dimension name to
+    (DataFrame, code column, name column); dimension tables are code lists,
+    so the sorted value lists per code are small."""
+    parts = []
+    for dim, (df, code, name) in dimensions.items():
+        for kind, value, other in (("code", code, name), ("name", name, code)):
+            if kind == "name" and dim not in name_conflicts:
+                continue
+            grouped = df.groupBy(F.col(value).alias("value")).agg(
+                F.array_sort(F.collect_set(other)).alias("others"))
+            parts.append(grouped.where(F.size("others") > 1).select(
+                F.lit(dim).alias("dimension"), F.lit(kind).alias("kind"), "value",
+                F.size("others").cast("bigint").alias("n"), "others"))
+    return reduce(DataFrame.unionByName, parts)

@@ -169,3 +169,13 @@ def profile_json(profile: DataFrame) -> DataFrame:
     fields = [c for c in profile.columns if c != "region"]
     doc = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     return profile.select("region", doc.alias("profile"))
+
+
+def category_cube(facility_table: DataFrame) -> DataFrame:
+    """Facility counts for every subset of (region, ownership, setting,
+    mandate), with ``grouping_id`` marking the dropped columns (8 region,
+    4 ownership, 2 setting, 1 mandate)."""
+    rows = with_region(facility_table)
+    return (rows.cube("region", "ownership", "setting", "mandate")
+            .agg(F.grouping_id().cast("int").alias("grouping_id"), F.count(F.lit(1)).alias("facility_count"))
+            .select("grouping_id", "region", "ownership", "setting", "mandate", "facility_count"))
