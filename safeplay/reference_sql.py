@@ -46,6 +46,8 @@ def compose(name: str) -> str:
     if not deps:
         return body
     ctes = ",\n".join(f"{d} AS (\n{fragments[d]}\n)" for d in deps)
+    if _strip_comments(body).lstrip().upper().startswith("WITH"):
+        body = f"SELECT * FROM (\n{body}\n) AS result"
     return f"WITH {ctes}\n{body}"
 
 
