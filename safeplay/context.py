@@ -73,6 +73,17 @@ class Register:
     def clean_accidents(self):
         return cleaning.clean_accidents(self.accident_items)
 
+    @cached_property
+    def accident_rows(self):
+        """Clean accidents, copies at one arrival position included."""
+        return cleaning.clean_accidents(self.accident_items, dedupe=False)
+
+    @cached_property
+    def inspection_rows(self):
+        """Clean verdicts, copies at one arrival position included; for jobs
+        that keep one row per key or aggregate with min / max / distinct."""
+        return cleaning.clean_inspections(self.inspection_items, dedupe=False)
+
     @cached_property
     def clean_equipment(self):
         return cleaning.clean_equipment(self.equipment_items)
@@ -105,20 +116,20 @@ class Register:
     # published tables
     @cached_property
     def latest_inspection(self):
-        return tables.latest_inspection(self.clean_inspections)
+        return tables.latest_inspection(self.inspection_rows)
 
     @cached_property
     def facility_table(self):
-        return tables.facility_table(self.clean_facilities, self.clean_inspections, self.clean_equipment)
+        return tables.facility_table(self.clean_facilities, self.inspection_rows, self.clean_equipment)
 
     @cached_property
     def facility_table_literal(self):
         return tables.facility_table_literal(
-            self.clean_facilities_literal, self.clean_inspections, self.clean_equipment)
+            self.clean_facilities_literal, self.inspection_rows, self.clean_equipment)
 
     @cached_property
     def accident_table(self):
-        return tables.accident_table(self.clean_accidents)
+        return tables.accident_table(self.accident_rows)
 
     @cached_property
     def equipment_table(self):

@@ -126,7 +126,7 @@ def latest_inspection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_inspection_literal(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.latest_inspection_literal(Register(spark, folder).clean_inspections)
+    return tables.latest_inspection_literal(Register(spark, folder).inspection_rows)
 
 
 def facility_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,7 +281,7 @@ def surface_mix_by_setting(spark: SparkSession, folder: str) -> DataFrame:
 
 def uninspected_facilities(spark: SparkSession, folder: str) -> DataFrame:
     r = Register(spark, folder)
-    inspected = r.clean_inspections.where(F.col("facility_id").isNotNull()).select("facility_id")
+    inspected = r.inspection_rows.where(F.col("facility_id").isNotNull()).select("facility_id")
     return (r.clean_facilities.select("facility_id", "facility_code").distinct()
             .join(inspected, "facility_id", "left_anti"))
 
@@ -296,7 +296,7 @@ def agency_pass_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inspection_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    return inspections.inspection_intervals(Register(spark, folder).clean_inspections)
+    return inspections.inspection_intervals(Register(spark, folder).inspection_rows)
 
 
 def reinspection_turnaround(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,7 +320,7 @@ def validity_lapses_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def approx_interval_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of inspection gaps per region."""
     r = Register(spark, folder)
-    gaps = inspections.inspection_intervals(r.clean_inspections)
+    gaps = inspections.inspection_intervals(r.inspection_rows)
     regions_ = regions.with_region(r.facility_table).where(F.col("region").isNotNull())
     rows = gaps.join(regions_.select("facility_id", "region"), "facility_id")
     q = F.percentile_approx("gap_days", [0.5, 0.9], 10000)

@@ -10,8 +10,6 @@ of the rows does not pile up in one reducer.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from safeplay.schemas import ARRIVAL_POSITION
-
 
 def first_per_key(df: DataFrame, keys, order) -> DataFrame:
     """One row per ``keys``: the first row under ``order`` (a list of Columns
@@ -22,13 +20,16 @@ def first_per_key(df: DataFrame, keys, order) -> DataFrame:
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
-def distinct_arrivals(df: DataFrame, position=ARRIVAL_POSITION) -> DataFrame:
+def distinct_arrivals(df: DataFrame) -> DataFrame:
     """Rows delivered twice at one arrival position count once.
 
-    Rows equal on the position are byte-for-byte copies, so keeping any one
-    is exact; the aggregate is partially applied before the shuffle.
+    Rows equal on their arrival position are byte-for-byte copies, so a
+    whole-row ``distinct`` keeps exactly one per position.  It plans as a
+    hash aggregate on the row (no aggregation buffer), applied map-side
+    before the shuffle.  Jobs that keep one row per key under a total order
+    do not need it: copies cannot change which row wins.
     """
-    return df.dropDuplicates(list(position))
+    return df.distinct()
 
 
 def arrival_order(prefix: str = "") -> list:

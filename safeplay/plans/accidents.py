@@ -80,7 +80,7 @@ def accidents_by_place_type(facility_table: DataFrame, accident_table: DataFrame
                             place_types: DataFrame) -> DataFrame:
     names = place_types.groupBy("place_code").agg(F.min("place_name").alias("place_name"))
     rates = _rates_by(facility_table, accident_table, "place_code")
-    return rates.join(F.broadcast(names), "place_code", "left").select(
+    return rates.join(names, "place_code", "left").select(
         "place_code", "place_name", "facility_count", "accident_count", "accidents_per_1000")
 
 

@@ -92,11 +92,12 @@ def clean_facilities(raw: DataFrame, locations: DataFrame, literal: bool = False
 
 # --- accidents ------------------------------------------------------------
 
-def classify_accidents(raw: DataFrame) -> DataFrame:
+def classify_accidents(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Accident rows counted once per arrival position, without those that
     name no facility (null code1); ``reason`` is bad_id unless the accident
-    id and both code parts are digits only."""
-    rows = distinct_arrivals(raw).where(F.col("code1").isNotNull())
+    id and both code parts are digits only.  ``dedupe=False`` keeps copies,
+    for callers that pick one row per key and so cannot be affected by them."""
+    rows = (distinct_arrivals(raw) if dedupe else raw).where(F.col("code1").isNotNull())
     ok = is_digits(F.col("accident_id")) & is_digits(F.col("code1")) & is_digits(F.col("code2"))
     return rows.withColumn("reason", F.when(~ok, F.lit(BAD_ID)))
 
@@ -105,9 +106,9 @@ ACCIDENT_COLUMNS = ["accident_id", "accident_date", "description", "action_taken
                     "cause_code", "facility_code"]
 
 
-def clean_accidents(raw: DataFrame) -> DataFrame:
+def clean_accidents(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Clean accidents with their arrival position; no deduplication by id."""
-    kept = classify_accidents(raw).where(F.col("reason").isNull())
+    kept = classify_accidents(raw, dedupe).where(F.col("reason").isNull())
     shaped = kept.select(
         to_id(F.col("accident_id")).alias("accident_id"),
         "accident_date",
@@ -151,11 +152,12 @@ INSPECTION_COLUMNS = ["request_no", "facility_id", "test_type", "installed_on",
                       "passed", "tested_on", "agency_code", "verdict_date", "review_flag"]
 
 
-def classify_inspections(raw: DataFrame) -> DataFrame:
+def classify_inspections(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Verdicts counted once per arrival position, without rows lacking a
     request number or a verdict date; ``reason`` is bad_date when the verdict
-    date is not a real date in a known layout.  ``verdict`` holds the parsed date."""
-    rows = distinct_arrivals(raw).where(
+    date is not a real date in a known layout.  ``verdict`` holds the parsed
+    date.  ``dedupe=False`` keeps copies (see ``classify_accidents``)."""
+    rows = (distinct_arrivals(raw) if dedupe else raw).where(
         F.col("request_no").isNotNull()
         & F.col("verdict_date").isNotNull()
         & (F.col("verdict_date") != ""))
@@ -163,10 +165,10 @@ def classify_inspections(raw: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", F.when(F.col("verdict").isNull(), F.lit(BAD_DATE)))
 
 
-def clean_inspections(raw: DataFrame) -> DataFrame:
+def clean_inspections(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Clean verdicts (passes and fails) with their arrival position; a
     facility_id that is not digits only becomes null and the row stays."""
-    kept = classify_inspections(raw).where(F.col("reason").isNull())
+    kept = classify_inspections(raw, dedupe).where(F.col("reason").isNull())
     shaped = kept.select(
         "request_no",
         to_id(F.col("facility_id")).alias("facility_id"),
@@ -218,9 +220,8 @@ def rejects(facility_raw, equipment_raw, inspection_raw, accident_raw, manager_i
     parts = [
         _rejected(classify_facilities(facility_raw), "facilities"),
         _rejected(classify_equipment(equipment_raw), "equipment"),
-        _rejected(classify_inspections(inspection_raw), "inspections"),
-        _rejected(classify_accidents(accident_raw), "accidents"),
+        _rejected(classify_inspections(inspection_raw, dedupe=False), "inspections"),
+        _rejected(classify_accidents(accident_raw, dedupe=False), "accidents"),
         _rejected(classify_managers(manager_items), "managers", with_pull=True),
     ]
-    return reduce(DataFrame.unionByName, parts).dropDuplicates(
-        ["feed", "pull_id", "page_no", "item_pos", "fetched_at"])
+    return reduce(DataFrame.unionByName, parts).distinct()

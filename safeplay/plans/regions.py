@@ -31,13 +31,30 @@ def region_assignment(facility_table: DataFrame) -> DataFrame:
 
 
 def _count_if(cond) -> F.Column:
-    return F.count(F.when(cond, F.lit(1)))
+    return F.sum(F.when(cond, F.col("n")).otherwise(F.lit(0)))
 
 
-def category_counts(facility_table: DataFrame, literal: bool = False) -> DataFrame:
-    """Six exact-value category counts for each of the 17 regions (0 when empty)."""
-    spark = facility_table.sparkSession
-    counted = (with_region(facility_table, literal).where(F.col("region").isNotNull())
+CELL_COLUMNS = ["region", "ownership", "mandate", "setting", "place_code", "surface_code"]
+
+
+def profile_cells(facility_table: DataFrame, literal: bool = False) -> DataFrame:
+    """Facility counts per (region, ownership, mandate, setting, place code,
+    surface code).
+
+    Every regional figure is a sum over these cells, so the facility table
+    is scanned and shuffled once, with a partial aggregation before the
+    shuffle; the cells are bounded by the code lists, not by the number of
+    facilities."""
+    return with_region(facility_table, literal).groupBy(*CELL_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+
+
+CATEGORY_COLUMNS = ["private_count", "public_count", "mandatory_count", "non_mandatory_count",
+                    "outdoor_count", "indoor_count"]
+
+
+def _category_counts(cells: DataFrame) -> DataFrame:
+    spark = cells.sparkSession
+    counted = (cells.where(F.col("region").isNotNull())
                .groupBy("region").agg(
                    _count_if(F.col("ownership") == V.PRIVATE).alias("private_count"),
                    _count_if(F.col("ownership") == V.PUBLIC).alias("public_count"),
@@ -45,26 +62,32 @@ def category_counts(facility_table: DataFrame, literal: bool = False) -> DataFra
                    _count_if(F.col("mandate") == V.NON_MANDATORY).alias("non_mandatory_count"),
                    _count_if(F.col("setting") == V.OUTDOOR).alias("outdoor_count"),
                    _count_if(F.col("setting") == V.INDOOR).alias("indoor_count")))
-    cols = ["private_count", "public_count", "mandatory_count", "non_mandatory_count",
-            "outdoor_count", "indoor_count"]
     return (region_list(spark).join(counted, "region", "left")
-            .select("region", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols]))
+            .select("region", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                                for c in CATEGORY_COLUMNS]))
+
+
+def category_counts(facility_table: DataFrame, literal: bool = False) -> DataFrame:
+    """Six exact-value category counts for each of the 17 regions (0 when empty)."""
+    return _category_counts(profile_cells(facility_table, literal))
+
+
+def _shares(counts: DataFrame) -> DataFrame:
+    total = F.col("private_count") + F.col("public_count")
+    return counts.withColumns({
+        "private_pct": percent(F.col("private_count"), total),
+        "public_pct": percent(F.col("public_count"), total)})
 
 
 def ownership_shares(facility_table: DataFrame, literal: bool = False) -> DataFrame:
     """Private and public whole-number shares over private plus public facilities."""
-    counts = category_counts(facility_table, literal)
-    total = F.col("private_count") + F.col("public_count")
-    return counts.select(
-        "region",
-        percent(F.col("private_count"), total).alias("private_pct"),
-        percent(F.col("public_count"), total).alias("public_pct"))
+    return _shares(category_counts(facility_table, literal)).select("region", "private_pct", "public_pct")
 
 
 def region_totals(facility_table: DataFrame) -> DataFrame:
     """Published facilities per region, all 17 regions (0 when empty)."""
     spark = facility_table.sparkSession
-    counted = with_region(facility_table).groupBy("region").agg(F.count(F.lit(1)).alias("n"))
+    counted = profile_cells(facility_table).groupBy("region").agg(F.sum("n").alias("n"))
     return (region_list(spark).join(counted, "region", "left")
             .select("region", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("facility_count")))
 
@@ -83,27 +106,35 @@ def surface_names(clean_equipment: DataFrame) -> DataFrame:
     return best.select(F.col("type_code").alias("surface_code"), "surface_name")
 
 
-def _code_counts(facilities: DataFrame, code: str, by=("region",)) -> DataFrame:
-    return (facilities.where(F.col(code).isNotNull())
-            .groupBy(*by, code).agg(F.count(F.lit(1)).alias("facility_count")))
+def _code_counts(cells: DataFrame, code: str, by=("region",)) -> DataFrame:
+    return (cells.where(F.col(code).isNotNull())
+            .groupBy(*by, code).agg(F.sum("n").cast("bigint").alias("facility_count")))
 
 
-def top_places(facility_table: DataFrame, place_types: DataFrame, k: int = 5) -> DataFrame:
-    """The k most common place codes per region (count desc, code asc), named."""
-    counts = _code_counts(with_region(facility_table).where(F.col("region").isNotNull()), "place_code")
+def _top_places(cells: DataFrame, place_types: DataFrame, k: int) -> DataFrame:
+    counts = _code_counts(cells.where(F.col("region").isNotNull()), "place_code")
     ranked = rank_within(counts, ["region"], [F.col("facility_count").desc(), F.col("place_code").asc()], k)
-    named = ranked.join(F.broadcast(place_names(place_types)), "place_code", "left")
+    named = ranked.join(place_names(place_types), "place_code", "left")
     return named.select("region", "rank", "place_code", "place_name", "facility_count")
 
 
-def surface_mix(facility_table: DataFrame, clean_equipment: DataFrame) -> DataFrame:
-    """Every surfacing code per region ranked by facility count, with its material."""
-    counts = _code_counts(with_region(facility_table).where(F.col("region").isNotNull()), "surface_code")
+def _surface_mix(cells: DataFrame, clean_equipment: DataFrame) -> DataFrame:
+    counts = _code_counts(cells.where(F.col("region").isNotNull()), "surface_code")
     ranked = rank_within(counts, ["region"], [F.col("facility_count").desc(), F.col("surface_code").asc()])
-    named = ranked.join(F.broadcast(surface_names(clean_equipment)), "surface_code", "left")
+    named = ranked.join(surface_names(clean_equipment), "surface_code", "left")
     return named.select("region", "rank", "surface_code", "surface_name", "facility_count")
 
 
+def top_places(facility_table: DataFrame, place_types: DataFrame, k: int = 5) -> DataFrame:
+    """The k most common place codes per region (count desc, code asc), named."""
+    return _top_places(profile_cells(facility_table), place_types, k)
+
+
+def surface_mix(facility_table: DataFrame, clean_equipment: DataFrame) -> DataFrame:
+    """Every surfacing code per region ranked by facility count, with its material."""
+    return _surface_mix(profile_cells(facility_table), clean_equipment)
+
+
 PROFILE_COUNTS = ["mandatory_count", "non_mandatory_count", "outdoor_count", "indoor_count"]
 
 
@@ -117,24 +148,15 @@ def _profile_columns():
 PROFILE_COLUMNS = _profile_columns()
 
 
-def _profile_head(facility_table: DataFrame, literal: bool) -> DataFrame:
-    counts = category_counts(facility_table, literal)
-    total = F.col("private_count") + F.col("public_count")
-    return counts.select(
-        "region",
-        percent(F.col("private_count"), total).alias("private_pct"),
-        percent(F.col("public_count"), total).alias("public_pct"),
-        *PROFILE_COUNTS)
-
-
 def region_profile(facility_table: DataFrame, place_types: DataFrame,
                    clean_equipment: DataFrame) -> DataFrame:
     """The dashboard's profile for all 17 regions: two shares, four counts,
     the top five places and the top four surfaces as fixed columns."""
-    head = _profile_head(facility_table, literal=False)
-    places = spread_ranks(top_places(facility_table, place_types, 5), ["region"], "place",
+    cells = profile_cells(facility_table)
+    head = _shares(_category_counts(cells))
+    places = spread_ranks(_top_places(cells, place_types, 5), ["region"], "place",
                           "place_name", "facility_count", 5)
-    surfaces = spread_ranks(surface_mix(facility_table, clean_equipment).where(F.col("rank") <= 4),
+    surfaces = spread_ranks(_surface_mix(cells, clean_equipment).where(F.col("rank") <= 4),
                             ["region"], "surface", "surface_name", "facility_count", 4)
     return (head.join(places, "region", "left").join(surfaces, "region", "left")
             .select(*PROFILE_COLUMNS))
@@ -146,21 +168,21 @@ def region_profile_literal(facility_table: DataFrame, place_types: DataFrame,
     are not counted for 충남, place and surface lists are national and equal
     in all rows, and surfaces are the first four codes in code order."""
     spark = facility_table.sparkSession
-    head = _profile_head(facility_table, literal=True)
-    national = F.lit("all")
-    place_counts = _code_counts(facility_table.withColumn("scope", national), "place_code", ["scope"])
-    places = rank_within(place_counts, ["scope"],
+    cells = profile_cells(facility_table, literal=True)
+    head = _shares(_category_counts(cells))
+    national = cells.withColumn("scope", F.lit("all"))
+    places = rank_within(_code_counts(national, "place_code", ["scope"]), ["scope"],
                          [F.col("facility_count").desc(), F.col("place_code").asc()], 5)
-    places = places.join(F.broadcast(place_names(place_types)), "place_code", "left")
-    surface_counts = _code_counts(facility_table.withColumn("scope", national), "surface_code", ["scope"])
-    surfaces = rank_within(surface_counts, ["scope"], [F.col("surface_code").asc()], 4)
-    surfaces = surfaces.join(F.broadcast(surface_names(clean_equipment)), "surface_code", "left")
+    places = places.join(place_names(place_types), "place_code", "left")
+    surfaces = rank_within(_code_counts(national, "surface_code", ["scope"]), ["scope"],
+                           [F.col("surface_code").asc()], 4)
+    surfaces = surfaces.join(surface_names(clean_equipment), "surface_code", "left")
     lists = (spread_ranks(places, ["scope"], "place", "place_name", "facility_count", 5)
              .join(spread_ranks(surfaces, ["scope"], "surface", "surface_name", "facility_count", 4),
                    "scope", "full"))
     # The national lists, repeated once per region.
-    regions = region_list(spark).withColumn("scope", national)
-    per_region = regions.join(F.broadcast(lists), "scope", "left").drop("scope")
+    regions = region_list(spark).withColumn("scope", F.lit("all"))
+    per_region = regions.join(lists, "scope", "left").drop("scope")
     return head.join(per_region, "region", "left").select(*PROFILE_COLUMNS)
 
 
@@ -175,7 +197,11 @@ def category_cube(facility_table: DataFrame) -> DataFrame:
     """Facility counts for every subset of (region, ownership, setting,
     mandate), with ``grouping_id`` marking the dropped columns (8 region,
     4 ownership, 2 setting, 1 mandate)."""
-    rows = with_region(facility_table)
-    return (rows.cube("region", "ownership", "setting", "mandate")
-            .agg(F.grouping_id().cast("int").alias("grouping_id"), F.count(F.lit(1)).alias("facility_count"))
+    # Aggregate to distinct combinations first, so the 16-fold expansion of
+    # the cube runs over a table bounded by the category values, not facilities.
+    base = (with_region(facility_table).groupBy("region", "ownership", "setting", "mandate")
+            .agg(F.count(F.lit(1)).alias("n")))
+    return (base.cube("region", "ownership", "setting", "mandate")
+            .agg(F.grouping_id().cast("int").alias("grouping_id"),
+                 F.sum("n").cast("bigint").alias("facility_count"))
             .select("grouping_id", "region", "ownership", "setting", "mandate", "facility_count"))
