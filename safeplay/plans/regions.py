@@ -167,7 +167,6 @@ def region_profile_literal(facility_table: DataFrame, place_types: DataFrame,
     """The profile as the original dashboard computes it: 충청남도 addresses
     are not counted for 충남, place and surface lists are national and equal
     in all rows, and surfaces are the first four codes in code order."""
-    spark = facility_table.sparkSession
     cells = profile_cells(facility_table, literal=True)
     head = _shares(_category_counts(cells))
     national = cells.withColumn("scope", F.lit("all"))
@@ -177,12 +176,21 @@ def region_profile_literal(facility_table: DataFrame, place_types: DataFrame,
     surfaces = rank_within(_code_counts(national, "surface_code", ["scope"]), ["scope"],
                            [F.col("surface_code").asc()], 4)
     surfaces = surfaces.join(surface_names(clean_equipment), "surface_code", "left")
-    lists = (spread_ranks(places, ["scope"], "place", "place_name", "facility_count", 5)
-             .join(spread_ranks(surfaces, ["scope"], "surface", "surface_name", "facility_count", 4),
-                   "scope", "full"))
-    # The national lists, repeated once per region.
-    regions = region_list(spark).withColumn("scope", F.lit("all"))
-    per_region = regions.join(lists, "scope", "left").drop("scope")
+    ranked = (places.select("rank", F.lit("place").alias("kind"), F.col("place_name").alias("name"),
+                            "facility_count")
+              .unionByName(surfaces.select("rank", F.lit("surface").alias("kind"),
+                                           F.col("surface_name").alias("name"), "facility_count")))
+
+    def pick(kind, k, col):
+        return F.max(F.when((F.col("kind") == kind) & (F.col("rank") == k), F.col(col)))
+
+    lists = ranked.agg(
+        *[pick("place", k, "name").alias(f"place_{k}_name") for k in range(1, 6)],
+        *[pick("place", k, "facility_count").cast("bigint").alias(f"place_{k}_count") for k in range(1, 6)],
+        *[pick("surface", k, "name").alias(f"surface_{k}_name") for k in range(1, 5)],
+        *[pick("surface", k, "facility_count").cast("bigint").alias(f"surface_{k}_count") for k in range(1, 5)])
+    # The one row of national lists, repeated once per region.
+    per_region = lists.select(F.explode(F.array(*[F.lit(r) for r in V.REGIONS])).alias("region"), "*")
     return head.join(per_region, "region", "left").select(*PROFILE_COLUMNS)
 
 
