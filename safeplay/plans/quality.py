@@ -44,27 +44,26 @@ def _with_key_count(df: DataFrame, contract: TableContract) -> DataFrame:
 
 
 def violations(df: DataFrame, contract: TableContract) -> DataFrame:
-    """One row per (rule, column) with violating rows above 0."""
-    spark = df.sparkSession
+    """One row per (rule, column) with violating rows above 0.
+
+    One pass: rows are grouped by key with the per-rule counts summed in the
+    same (partial, map-side) aggregation, then the groups are summed; a key
+    holding many rows costs one row per task before the shuffle."""
     rules = _row_rules(contract, df.columns)
-    aggs = [F.count(F.when(cond, 1)).alias(f"r{i}") for i, (_, _, cond) in enumerate(rules)]
-    counted = df.agg(*aggs) if aggs else None
-    parts = []
-    if counted is not None:
-        stacked = counted.select(F.explode(F.array(*[
-            F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"),
-                     F.col(f"r{i}").alias("violating_rows"))
-            for i, (rule, col, _) in enumerate(rules)])).alias("v")).select("v.*")
-        parts.append(stacked)
-    dup = (df.groupBy(*contract.key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-           .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violating_rows"))
-           .select(F.lit("unique").alias("rule"), F.lit(",".join(contract.key)).alias("column_name"),
-                   "violating_rows"))
-    parts.append(dup)
-    out = reduce(DataFrame.unionByName, parts)
+    per_key = df.groupBy(*contract.key).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.count(F.when(cond, 1)).alias(f"r{i}") for i, (_, _, cond) in enumerate(rules)])
+    totals = per_key.agg(
+        F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("dup"),
+        *[F.coalesce(F.sum(f"r{i}"), F.lit(0)).alias(f"r{i}") for i in range(len(rules))])
+    entries = [F.struct(F.lit("unique").alias("rule"), F.lit(",".join(contract.key)).alias("column_name"),
+                        F.col("dup").cast("bigint").alias("violating_rows"))]
+    entries += [F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"),
+                         F.col(f"r{i}").cast("bigint").alias("violating_rows"))
+                for i, (rule, col, _) in enumerate(rules)]
+    out = totals.select(F.explode(F.array(*entries)).alias("v")).select("v.*")
     return (out.where(F.col("violating_rows") > 0)
-            .select(F.lit(contract.name).alias("table_name"), "rule", "column_name",
-                    F.col("violating_rows").cast("bigint").alias("violating_rows")))
+            .select(F.lit(contract.name).alias("table_name"), "rule", "column_name", "violating_rows"))
 
 
 def table_contract_violations(tables: dict) -> DataFrame:
