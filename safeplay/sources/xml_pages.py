@@ -68,3 +68,22 @@ def parse_pages(pages: DataFrame, feed: str = "managers", tags=MANAGER_TAGS) ->
         "pull_id", "page_no", F.col("item_pos").cast("int").alias("item_pos"), "fetched_at",
         *[F.col("item")[tag].alias(name) for tag, name in tags],
     )
+
+
+CODE_TAGS = [("code", "code"), ("codeNm", "code_name")]
+
+
+def code_list_items(pages: DataFrame, code_group: str) -> DataFrame:
+    """Code-list pages (one request per group) as (code_group, code, code_name, item_pos).
+
+    ``pages`` has the columns of a paged scan; a pull id and feed name are
+    added so the usual page rules apply."""
+    tagged = pages.withColumns({"feed": F.lit(code_group), "pull_id": F.lit(1).cast("bigint")})
+    items = parse_pages(tagged, code_group, CODE_TAGS)
+    return items.select(F.lit(code_group).alias("code_group"), "code", "code_name", "item_pos")
+
+
+def read_xml_files(spark, path: str, row_tag: str, schema) -> DataFrame:
+    """Rows of saved XML files, one per ``row_tag`` element, all fields as declared."""
+    return (spark.read.schema(schema).option("rowTag", row_tag)
+            .option("ignoreSurroundingSpaces", "false").xml(path))
