@@ -34,6 +34,21 @@ TABLE_KEYS = {
 
 REPORT_COLUMNS = ["table_name", "row_count", "withheld_rows", "published_rows", "status"]
 
+def export_order(name: str) -> list:
+    """Row order of a table's single-file CSV export: by key; equipment by
+    facility with unassigned items first; managers by manager, then facility."""
+    orders = {
+        "facility_table": [F.col("facility_id").asc()],
+        "accident_table": [F.col("accident_id").asc()],
+        "accident_causes": [F.col("cause_code").asc(), F.col("cause_name").asc()],
+        "surface_types": [F.col("surface_code").asc(), F.col("surface_name").asc()],
+        "equipment_table": [F.col("facility_id").asc_nulls_first(), F.col("equipment_id").asc()],
+        "manager_table": [F.col("manager_id").asc(), F.col("facility_id").asc()],
+        "operation_types": [F.col("operation_code").asc(), F.col("operation_name").asc()],
+        "place_types": [F.col("place_code").asc(), F.col("place_name").asc()],
+    }
+    return orders[name]
+
 
 class StoppedForTest(RuntimeError):
     """Raised by ``daily_refresh(stop_before=...)`` to simulate a stop."""
@@ -126,6 +141,7 @@ def daily_refresh(register, root: str, stop_before: str = None) -> DataFrame:
                 continue
             snapshot = spark.read.parquet(f"{path}/parquet/{name}")
             write_csv(snapshot, f"{path}/csv/{name}")
+            write_csv(snapshot, f"{path}/csv_single/{name}", single_file=True, sort_by=export_order(name))
             write_json_lines(snapshot, f"{path}/json/{name}", key)
         fac = spark.read.parquet(f"{path}/parquet/facility_table")
         profile = regions.region_profile(fac, spark.read.parquet(f"{path}/parquet/place_types"),

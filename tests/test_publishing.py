@@ -90,3 +90,21 @@ def test_json_export_job(spark, sf0001):
     assert list(doc) == ["accident_id", "accident_date", "description", "action_taken", "cause_code",
                          "facility_code"]
     assert doc["accident_id"] == str(sample.accident_id) and all(isinstance(v, str) for v in doc.values())
+
+
+def test_refresh_single_file_exports_are_sorted(spark, sf0001, tmp_path):
+    root = str(tmp_path / "sorted")
+    refresh.daily_refresh(Register(spark, sf0001), root)
+    equipment = files.read_csv(spark, f"{root}/published/csv_single/equipment_table",
+                               spark.read.parquet(f"{root}/published/parquet/equipment_table").schema)
+    keys = [(r.facility_id is not None, r.facility_id or 0, r.equipment_id) for r in equipment.collect()]
+    assert keys == sorted(keys)
+
+
+def test_location_csv_keeps_its_index_as_row_number(spark, tmp_path):
+    from safeplay.sources.feeds import read_location_csv
+    path = tmp_path / "locations.csv"
+    # A small lookup file made up for the test, with pandas' unnamed index column.
+    path.write_text(',ciSeq,addr,lat,lng\n0,11,"서울 중구, 1",37.5,126.9\n1,12,,,\n', encoding="utf-8")
+    got = [tuple(r) for r in read_location_csv(spark, str(path)).collect()]
+    assert got == [(0, 11, "서울 중구, 1", 37.5, 126.9), (1, 12, None, None, None)]
