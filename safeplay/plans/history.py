@@ -63,17 +63,32 @@ def _same_fields(prev: str) -> F.Column:
     return cond
 
 
+BLOCK = ["facility_id", "fetched_at", "page_no"]
+
+
 def facility_change_history(facility_items: DataFrame) -> DataFrame:
     """One row per version of a serial's fields, with its validity interval.
 
     A row starts a new version when its fields differ from the previous row
     of the same serial in arrival order (null equals null); a change back to
-    earlier values is a new version."""
-    rows = _valid_rows(facility_items)
-    w = Window.partitionBy("facility_id").orderBy("fetched_at", "page_no", "item_pos")
-    marked = (rows.withColumn("prev", F.lag(F.struct(*FACILITY_FIELDS)).over(w))
-              .withColumn("is_new", F.col("prev").isNull() | ~_same_fields("prev")))
-    starts = marked.where("is_new").select("facility_id", *FACILITY_FIELDS, "fetched_at", "page_no", "item_pos")
+    earlier values is a new version.
+
+    The previous row is found in two levels so that no task holds all rows
+    of one serial: first within a block (one serial on one delivered page,
+    bounded by the page size), then, for the first row of each block, from
+    the last row of the serial's preceding block, using one summary row per
+    block.  Only rows that start a version reach the final numbering."""
+    rows = _valid_rows(facility_items).withColumn("fields", F.struct(*FACILITY_FIELDS))
+    in_block = Window.partitionBy(*BLOCK).orderBy("item_pos")
+    rows = rows.withColumn("prev", F.lag("fields").over(in_block))
+    blocks = rows.groupBy(*BLOCK).agg(F.max_by("fields", "item_pos").alias("last_fields"))
+    by_block = Window.partitionBy("facility_id").orderBy("fetched_at", "page_no")
+    blocks = blocks.select(*BLOCK, F.lag("last_fields").over(by_block).alias("prev_block"))
+    firsts = (rows.where(F.col("prev").isNull()).join(blocks, BLOCK, "left")
+              .withColumn("prev", F.col("prev_block")).drop("prev_block"))
+    rows = rows.where(F.col("prev").isNotNull()).unionByName(firsts)
+    starts = (rows.where(F.col("prev").isNull() | ~_same_fields("prev"))
+              .select("facility_id", *FACILITY_FIELDS, "fetched_at", "page_no", "item_pos"))
     wv = Window.partitionBy("facility_id").orderBy("fetched_at", "page_no", "item_pos")
     versions = (starts.withColumn("version_no", F.row_number().over(wv))
                 .withColumn("valid_to", F.lead("fetched_at").over(wv)))

@@ -58,3 +58,13 @@ def test_contract_rules_each_counted_once(spark):
     flagged = {r.name: r.broken_rule for r in flag_violations(df, contract).collect()}
     assert flagged["a"] == flagged["b"] == "unique:k"
     assert flagged["x" * 11] == "max_length:name" and flagged["d"] == "int_range:k"
+
+
+def test_change_history_across_page_and_pull_boundaries(spark):
+    t1, t2 = D(2026, 12, 1), D(2026, 12, 2)
+    rows = [("5", "10", "a", 1, 0, t1), ("5", "10", "b", 1, 1, t1),   # change inside a page
+            ("5", "10", "b", 2, 0, t1), ("5", "10", "a", 2, 1, t1),   # same at the page break, then a change
+            ("5", "10", "a", 1, 7, t2), ("5", "10", "c", 3, 0, t2)]   # same across pulls, then a change
+    got = sorted((r.version_no, r.name, r.valid_from, r.valid_to)
+                 for r in history.facility_change_history(feed(spark, rows)).collect())
+    assert got == [(1, "a", t1, t1), (2, "b", t1, t1), (3, "a", t1, t2), (4, "c", t2, None)]
