@@ -164,7 +164,7 @@ def region_profile(facility_table: DataFrame, place_types: DataFrame,
 
 def region_profile_literal(facility_table: DataFrame, place_types: DataFrame,
                            clean_equipment: DataFrame) -> DataFrame:
-    """The profile as the original dashboard computes it: 충청남도 addresses
+    """The profile as the legacy dashboard shows it: 충청남도 addresses
     are not counted for 충남, place and surface lists are national and equal
     in all rows, and surfaces are the first four codes in code order."""
     cells = profile_cells(facility_table, literal=True)

@@ -121,7 +121,7 @@ def facility_table(clean_facilities: DataFrame, clean_inspections: DataFrame,
 
 def facility_table_literal(clean_facilities_literal: DataFrame, clean_inspections: DataFrame,
                            clean_equipment: DataFrame) -> DataFrame:
-    """The facility table as the original dashboard data computes it: codes
+    """The facility table as the legacy dashboard data holds it: codes
     keep their zeros (pass facilities cleaned with ``literal=True``),
     coordinates pass through 32-bit floats, and the review flag is the
     facility's lowest non-null flag next to its greatest verdict date."""
