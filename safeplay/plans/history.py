@@ -98,6 +98,45 @@ def facility_change_history(facility_items: DataFrame) -> DataFrame:
         F.col("valid_to").isNull().alias("is_current"))
 
 
+def merge_pull_into_register(store, pull_rows: DataFrame, pull_id: int) -> DataFrame:
+    """Merge one pull's facility rows into the stored register summary
+    (a ``VersionedTable``) and return the current register.  Merging a pull
+    twice, or pulls in any grouping, leaves the same register."""
+    store.commit(pull_id, lambda prev: tuple_summary(pull_rows) if prev is None
+                 else merge_summaries(prev, tuple_summary(pull_rows)))
+    return register_from_summary(store.read())
+
+
+HISTORY_COLUMNS = ["facility_id", "version_no", *FACILITY_FIELDS, "valid_from", "valid_to", "is_current"]
+
+
+def append_pull_to_history(history: DataFrame, pull_rows: DataFrame) -> DataFrame:
+    """The history after one more pull: new versions appended, and each
+    facility's current version closed when the pull changes it.
+
+    The pull must arrive after the rows already in ``history``.  A facility's
+    last row always carries its current version's fields, so that version
+    stands in for everything before the pull."""
+    current = history.where("is_current").select(
+        "facility_id", *FACILITY_FIELDS, F.col("version_no").alias("base_no"),
+        F.col("valid_from").alias("base_from"))
+    stand_in = current.select(
+        F.col("facility_id").cast("string").alias("facility_id"), *FACILITY_FIELDS,
+        F.lit(-1).alias("page_no"), F.lit(-1).alias("item_pos"), F.col("base_from").alias("fetched_at"))
+    new_versions = facility_change_history(stand_in.unionByName(pull_rows.select(*stand_in.columns)))
+    # Version 1 of a facility with history is its stand-in; later ones are new.
+    numbered = (new_versions.join(current.select("facility_id", "base_no"), "facility_id", "left")
+                .where(F.col("base_no").isNull() | (F.col("version_no") > 1))
+                .withColumn("version_no", (F.col("version_no") + F.coalesce(F.col("base_no") - 1, F.lit(0)))
+                            .cast("int")))
+    first_new = numbered.groupBy("facility_id").agg(F.min("valid_from").alias("closed_at"))
+    closed = (history.join(first_new, "facility_id", "left")
+              .withColumn("valid_to", F.when(F.col("is_current") & F.col("closed_at").isNotNull(),
+                                             F.col("closed_at")).otherwise(F.col("valid_to")))
+              .withColumn("is_current", F.col("valid_to").isNull()))
+    return closed.select(*HISTORY_COLUMNS).unionByName(numbered.select(*HISTORY_COLUMNS))
+
+
 def register_changes_by_day(history: DataFrame) -> DataFrame:
     return history.groupBy(F.to_date("valid_from").alias("day")).agg(
         F.count(F.when(F.col("version_no") == 1, 1)).alias("new_count"),

@@ -1,11 +1,13 @@
-"""A Parquet table kept current by keyed upserts, one snapshot per batch.
-
-Each upsert merges a batch into the latest committed snapshot and writes
-the result as a new snapshot named after the batch id, then commits it.
-Replaying a batch id (after a restart) rewrites the same snapshot from the
-same inputs, so upserts are idempotent; readers only ever see committed
-snapshots.  Merging keeps, per key, the row that is greatest under
-``order``, so late or repeated rows never replace a newer result.
+"""Parquet tables kept current by merging batches, one snapshot per batch.
+
+``VersionedTable`` writes each batch's result as a new snapshot named after
+the batch id, built from the latest snapshot committed before that id, and
+then commits it.  Replaying a batch id (after a restart, or a pull merged
+twice) rebuilds the same snapshot from the same inputs, so merges are
+idempotent; readers only ever see committed snapshots.
+
+``KeyedStore`` is the common case: keep, per key, the row that is greatest
+under an ordering, so late or repeated rows never replace a newer result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +16,10 @@ from pyspark.sql import functions as F
 from safeplay.operators.dedup import first_per_key
 
 
-class KeyedStore:
-    def __init__(self, spark: SparkSession, path: str, key, order):
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.key = [key] if isinstance(key, str) else list(key)
-        self.order = order
 
     def _commits(self):
         try:
@@ -33,8 +33,7 @@ class KeyedStore:
             return None
         if before is not None:
             commits = commits.where(F.col("version") < before)
-        row = commits.agg(F.max("version")).first()
-        return None if row is None else row[0]
+        return commits.agg(F.max("version")).first()[0]
 
     def read(self, version: int = None) -> DataFrame:
         v = self.latest_version() if version is None else version
@@ -42,10 +41,24 @@ class KeyedStore:
             return None
         return self.spark.read.parquet(f"{self.path}/v={v:012d}")
 
-    def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        prev_v = self.latest_version(before=batch_id)
-        merged = batch if prev_v is None else self.read(prev_v).unionByName(batch)
-        current = first_per_key(merged, self.key, self.order)
-        current.write.mode("overwrite").parquet(f"{self.path}/v={batch_id:012d}")
-        (self.spark.createDataFrame([(batch_id,)], "version long")
+    def commit(self, version: int, build) -> None:
+        """Write ``build(previous snapshot or None)`` as snapshot ``version``."""
+        prev_v = self.latest_version(before=version)
+        current = build(None if prev_v is None else self.read(prev_v))
+        current.write.mode("overwrite").parquet(f"{self.path}/v={version:012d}")
+        (self.spark.createDataFrame([(version,)], "version long")
          .write.mode("append").parquet(f"{self.path}/_commits"))
+
+
+class KeyedStore(VersionedTable):
+    def __init__(self, spark: SparkSession, path: str, key, order):
+        super().__init__(spark, path)
+        self.key = [key] if isinstance(key, str) else list(key)
+        self.order = order
+
+    def upsert(self, batch: DataFrame, batch_id: int) -> None:
+        def build(prev):
+            merged = batch if prev is None else prev.unionByName(batch)
+            return first_per_key(merged, self.key, self.order)
+
+        self.commit(batch_id, build)
