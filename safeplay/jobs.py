@@ -490,10 +490,13 @@ def csv_export_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def accident_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the facility risk model, save it, write the scored table and return it."""
     r = Register(spark, folder)
-    return prediction.accident_risk_scores(
-        r.facility_table, r.equipment_table, r.clean_inspections, r.accident_table,
-        model_path=run_folder(spark, "risk_model"))
+    root = run_folder(spark, "risk_scores")
+    scores = prediction.accident_risk_scores(
+        r.facility_table, r.equipment_table, r.inspection_rows, r.accident_table, model_path=f"{root}/model")
+    write_parquet(scores, f"{root}/scores")
+    return spark.read.parquet(f"{root}/scores")
 
 
 def accident_cause_classifier(spark: SparkSession, folder: str) -> DataFrame:

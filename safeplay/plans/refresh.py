@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from safeplay.plans import cleaning, regions
+from safeplay.plans import cleaning, regions, tables
 from safeplay.plans.managers import feed_completeness
 from safeplay.plans.quality import flag_violations
 from safeplay.schemas import CONTRACTS
@@ -77,29 +77,31 @@ def _stage(spark, root, name, build, stop_before=None):
     return path, True
 
 
+def stage_feeds(register, path: str) -> None:
+    """Write the staged clean tables, the quarantine of rejected rows and the
+    completeness of the paged scans under ``path``.  Manager pages are parsed
+    once; every later step reads the staged items."""
+    spark = register.spark
+    write_parquet(register.manager_items, f"{path}/manager_items")
+    write_parquet(register.clean_facilities, f"{path}/clean_facilities")
+    write_parquet(register.clean_inspections, f"{path}/clean_inspections")
+    write_parquet(register.clean_equipment, f"{path}/clean_equipment")
+    write_parquet(register.clean_accidents, f"{path}/clean_accidents")
+    staged_items = spark.read.parquet(f"{path}/manager_items")
+    write_parquet(cleaning.clean_managers(staged_items), f"{path}/clean_managers")
+    write_parquet(cleaning.rejects(register.facility_items, register.equipment_items,
+                                   register.inspection_items, register.accident_items, staged_items),
+                  f"{path}/rejects")
+    write_parquet(feed_completeness(register.feed_pages), f"{path}/completeness")
+
+
 def daily_refresh(register, root: str, stop_before: str = None) -> DataFrame:
     """Run (or resume) the reload under ``root``; returns the per-table report.
 
     ``register`` is a :class:`safeplay.context.Register` over the raw feeds.
     """
     spark = register.spark
-
-    def stage_feeds(path):
-        write_parquet(register.manager_items, f"{path}/manager_items")
-        write_parquet(register.clean_facilities, f"{path}/clean_facilities")
-        write_parquet(register.clean_inspections, f"{path}/clean_inspections")
-        write_parquet(register.clean_equipment, f"{path}/clean_equipment")
-        write_parquet(register.clean_accidents, f"{path}/clean_accidents")
-        staged_items = spark.read.parquet(f"{path}/manager_items")
-        write_parquet(cleaning.clean_managers(staged_items), f"{path}/clean_managers")
-        write_parquet(cleaning.rejects(register.facility_items, register.equipment_items,
-                                       register.inspection_items, register.accident_items, staged_items),
-                      f"{path}/rejects")
-        write_parquet(feed_completeness(register.feed_pages), f"{path}/completeness")
-
-    staged, _ = _stage(spark, root, "staged", stage_feeds, stop_before)
-
-    from safeplay.plans import tables
+    staged, _ = _stage(spark, root, "staged", lambda path: stage_feeds(register, path), stop_before)
 
     def build_tables(path):
         ce = spark.read.parquet(f"{staged}/clean_equipment")
@@ -119,6 +121,7 @@ def daily_refresh(register, root: str, stop_before: str = None) -> DataFrame:
 
     built_path, _ = _stage(spark, root, "built", build_tables, stop_before)
 
+
     def check_tables(path):
         for name in TABLE_KEYS:
             flagged = flag_violations(spark.read.parquet(f"{built_path}/{name}"), CONTRACTS[name])
