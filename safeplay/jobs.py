@@ -494,7 +494,7 @@ def accident_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     r = Register(spark, folder)
     root = run_folder(spark, "risk_scores")
     scores = prediction.accident_risk_scores(
-        r.facility_table, r.equipment_table, r.inspection_rows, r.accident_table, model_path=f"{root}/model")
+        r.facility_table, r.equipment_table, r.clean_inspections, r.accident_table, model_path=f"{root}/model")
     write_parquet(scores, f"{root}/scores")
     return spark.read.parquet(f"{root}/scores")
 

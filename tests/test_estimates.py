@@ -59,7 +59,7 @@ def test_risk_score_auc_on_held_out_facilities(spark, sf001):
     assert scores.count() == r.facility_table.count()
     assert scores.where((F.col("risk_score") < 0) | (F.col("risk_score") > 1)).count() == 0
     labels = prediction.risk_labels(
-        prediction.facility_features(r.facility_table, r.equipment_table, r.inspection_rows), r.accident_table)
+        prediction.facility_features(r.facility_table, r.equipment_table, r.clean_inspections), r.accident_table)
     held = scores.join(labels.select("facility_id", "label"), "facility_id").where(prediction.held_out("facility_id"))
     assert prediction.auc(held) >= 0.62
 
