@@ -36,6 +36,9 @@ def build_session(master="local[8]", app_name="safeplay", shuffle_partitions=8,
     return spark
 
 
+_LOCAL_ROOTS = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -51,13 +54,16 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = None
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
-    root = tempfile.mkdtemp(prefix="safeplay-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-    return root
+    # A local session keeps one fresh folder for its lifetime (the setting
+    # itself cannot change once the session runs).
+    if sc.applicationId not in _LOCAL_ROOTS:
+        root = tempfile.mkdtemp(prefix="safeplay-")
+        sc.setCheckpointDir(os.path.join(root, "rdd"))
+        _LOCAL_ROOTS[sc.applicationId] = root
+    return _LOCAL_ROOTS[sc.applicationId]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
