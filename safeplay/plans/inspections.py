@@ -13,20 +13,24 @@ from safeplay.functions import parse_iso_date
 from safeplay.plans.regions import with_region
 
 
-def _pass_counts(df: DataFrame, by) -> DataFrame:
+def _pass_counts(df: DataFrame, by, weight: str = None) -> DataFrame:
+    n = F.lit(1) if weight is None else F.col(weight)
     agg = df.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("verdict_count"),
-        F.count(F.when(F.col("passed") == V.PASSED, 1)).alias("passed_count"),
-        F.count(F.when(F.col("passed") == V.FAILED, 1)).alias("failed_count"))
+        F.sum(n).cast("bigint").alias("verdict_count"),
+        F.sum(F.when(F.col("passed") == V.PASSED, n).otherwise(0)).cast("bigint").alias("passed_count"),
+        F.sum(F.when(F.col("passed") == V.FAILED, n).otherwise(0)).cast("bigint").alias("failed_count"))
     decided = F.col("passed_count") + F.col("failed_count")
     return agg.withColumn("pass_pct", F.when(decided > 0, F.lit(100.0) * F.col("passed_count") / decided))
 
 
 def inspection_pass_rates(clean_inspections: DataFrame, facility_table: DataFrame) -> DataFrame:
     regions = with_region(facility_table).where(F.col("region").isNotNull()).select("facility_id", "region")
-    rows = clean_inspections.join(regions, "facility_id", "inner").withColumn(
-        "year", F.year("verdict_date"))
-    return _pass_counts(rows, ["region", "year"]).select(
+    # One row per facility, year and result before the join, however many verdicts there are.
+    per_facility = (clean_inspections.where(F.col("facility_id").isNotNull())
+                    .groupBy("facility_id", F.year("verdict_date").alias("year"), "passed")
+                    .agg(F.count(F.lit(1)).alias("n")))
+    rows = per_facility.join(regions, "facility_id", "inner")
+    return _pass_counts(rows, ["region", "year"], weight="n").select(
         "region", "year", "verdict_count", "passed_count", "failed_count", "pass_pct")
 
 
