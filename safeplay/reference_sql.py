@@ -12,6 +12,11 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "plans"
 
+# Jobs whose reference SQL is checked with a tolerance only: pair distances
+# near the 50 m limit may fall either side, and trigonometry may differ in
+# the last bit between engines.
+INEXACT = {"nearby_facility_pairs"}
+
 
 @lru_cache(maxsize=1)
 def _fragments() -> dict:
@@ -51,10 +56,11 @@ def compose(name: str) -> str:
     return f"WITH {ctes}\n{body}"
 
 
-def reference_sql(names=None) -> dict:
-    """Self-contained SQL per job name (all jobs that have a reference file)."""
+def reference_sql(names=None, exact_only: bool = False) -> dict:
+    """Self-contained SQL per job name (all jobs that have a reference file;
+    ``exact_only`` leaves out those compared with a tolerance)."""
     from safeplay import jobs
 
     fragments = _fragments()
     wanted = names or [n for n in fragments if callable(getattr(jobs, n, None))]
-    return {n: compose(n) for n in wanted}
+    return {n: compose(n) for n in wanted if not (exact_only and n in INEXACT)}
