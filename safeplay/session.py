@@ -19,6 +19,20 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# Settings for a large cluster (add to RECOMMENDED_CONF when submitting):
+# start with many shuffle partitions and let adaptive execution coalesce them
+# to about 256 MB each; split skewed join partitions; keep file splits at
+# 256 MB; keep streaming state in RocksDB so large key sets spill to disk.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "268435456",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "268435456",
+    "spark.sql.files.maxPartitionBytes": "268435456",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 
 def build_session(master="local[8]", app_name="safeplay", shuffle_partitions=8, extra=None):
     """A session configured for the register's jobs (UI off, AQE on, UTC)."""
