@@ -229,6 +229,18 @@ def accidents_by_place_type(spark: SparkSession, folder: str) -> DataFrame:
     return accidents.accidents_by_place_type(r.facility_table, r.accident_table, r.place_types)
 
 
+def accident_rate_by_setting(spark: SparkSession, folder: str) -> DataFrame:
+    """Accident rates of indoor and outdoor facilities."""
+    r = Register(spark, folder)
+    return accidents.accident_rate_by_setting(r.facility_table, r.accident_table)
+
+
+def accident_rate_by_upkeep(spark: SparkSession, folder: str) -> DataFrame:
+    """Accident rates by the facility's number of failed verdicts (0, 1, 2, 3 or more)."""
+    r = Register(spark, folder)
+    return accidents.accident_rate_by_upkeep(r.facility_table, r.accident_table, r.clean_inspections)
+
+
 def approx_distinct_facilities(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct facility codes with accidents per cause (HyperLogLog++)."""
     table = Register(spark, folder).accident_table

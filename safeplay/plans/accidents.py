@@ -107,3 +107,24 @@ def repeat_accident_facilities(accident_table: DataFrame, facility_table: DataFr
     totals = matched.groupBy("facility_id").agg(F.count(F.lit(1)).alias("accident_count"))
     return repeat.join(totals, "facility_id").select(
         "facility_id", "accident_count", "first_date", "last_date")
+
+
+def accident_rate_by_setting(facility_table: DataFrame, accident_table: DataFrame) -> DataFrame:
+    """Facilities, matched accidents and accidents per thousand facilities by
+    indoor / outdoor setting (null is its own group)."""
+    return _rates_by(facility_table, accident_table, "setting").select(
+        "setting", "facility_count", "accident_count", "accidents_per_1000")
+
+
+def accident_rate_by_upkeep(facility_table: DataFrame, accident_table: DataFrame,
+                            clean_inspections: DataFrame, top_bucket: int = 3) -> DataFrame:
+    """Accident rates of published facilities grouped by how many failed
+    verdicts they have had (0, 1, 2, and ``top_bucket`` or more)."""
+    fails = (clean_inspections.where(F.col("facility_id").isNotNull() & (F.col("passed") == "N"))
+             .groupBy("facility_id").agg(F.count(F.lit(1)).alias("fails")))
+    bucketed = (facility_table.select("facility_id", "facility_code")
+                .join(fails, "facility_id", "left")
+                .withColumn("failed_verdicts",
+                            F.least(F.coalesce(F.col("fails"), F.lit(0)), F.lit(top_bucket)).cast("int")))
+    return _rates_by(bucketed, accident_table, "failed_verdicts").select(
+        "failed_verdicts", "facility_count", "accident_count", "accidents_per_1000")
