@@ -44,7 +44,7 @@ def feed_completeness(feed_pages: DataFrame) -> DataFrame:
         F.max("total").alias("total_count"), F.max("size").alias("page_size"))
     pulls = feed_pages.select("feed", "pull_id").distinct().join(stated, ["feed", "pull_id"], "left")
     expected = (F.when(F.col("total_count") == 0, F.lit(0))
-                .otherwise(F.ceil(F.col("total_count") / F.col("page_size"))).cast("int"))
+                .otherwise(F.ceil(F.try_divide(F.col("total_count"), F.col("page_size")))).cast("int"))
     pulls = pulls.withColumn("expected_pages", expected)
     pages = chosen.join(pulls.select("feed", "pull_id", "expected_pages"), ["feed", "pull_id"])
     received = pages.groupBy("feed", "pull_id").agg(
