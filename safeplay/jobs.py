@@ -387,7 +387,7 @@ def duplicate_facility_groups(spark: SparkSession, folder: str) -> DataFrame:
                .select("facility_id", normalized_code(F.col("code1"), F.col("code2")).alias("k")))
     located = (r.location_rows.where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
                .join(nodes, "facility_id", "left_semi")
-               .select("facility_id", F.to_json(F.struct("lat", "lng")).alias("k")))
+               .select("facility_id", F.struct("lat", "lng").alias("k")))
     edges = None
     for linked in (by_code, located):
         # Star edges: each serial to the smallest serial sharing its value,

@@ -85,3 +85,56 @@ def test_first_per_key_total_order(spark):
                                "k int, o int, v string")
     got = sorted((r.k, r.v) for r in first_per_key(df, "k", [F.col("o").asc_nulls_last(), "v"]).collect())
     assert got == [(1, "b"), (2, "e")]
+
+
+def test_duplicate_groups_match_union_find(spark, sf001):
+    """Serials linked by a shared normalised code or equal coordinates, checked
+    against a union-find over the same links built in Python."""
+    from safeplay import jobs
+    from safeplay.sources.feeds import read_feed
+    items = read_feed(spark, sf001, "facility_items").collect()
+    locations = read_feed(spark, sf001, "location_rows").collect()
+
+    def norm(p):
+        return (p.lstrip("0") or "0") if p.isdigit() and p.isascii() else p
+
+    serial = {}
+    for r in items:
+        if r.facility_id is not None and r.facility_id.isascii() and r.facility_id.isdigit():
+            serial.setdefault(int(r.facility_id), []).append(r)
+    edges, by_key = [], {}
+    for sid, rows in serial.items():
+        for r in rows:
+            if r.code1 is not None and r.code2 is not None:
+                by_key.setdefault(("code", norm(r.code1) + "-" + norm(r.code2)), set()).add(sid)
+    for r in locations:
+        if r.facility_id in serial and r.lat is not None and r.lng is not None:
+            by_key.setdefault(("xy", r.lat, r.lng), set()).add(r.facility_id)
+    for members in by_key.values():
+        m = sorted(members)
+        edges += [(m[0], x) for x in m[1:]]
+    comp = brute_components(edges)
+    sizes = {}
+    for n, c in comp.items():
+        sizes[c] = sizes.get(c, 0) + 1
+    want = {(n, c, sizes[c]) for n, c in comp.items() if sizes[c] >= 2}
+    got = {tuple(r) for r in jobs.duplicate_facility_groups(spark, sf001).collect()}
+    assert got == want
+
+
+def test_manager_components_match_union_find(spark, sf001):
+    from safeplay import jobs
+    rows = jobs.clean_managers(spark, sf001).collect()
+    edges = [(("f", r.facility_id), ("m", r.manager_id)) for r in rows]
+    comp = brute_components(edges)
+    members = {}
+    for node, c in comp.items():
+        members.setdefault(c, []).append(node)
+    want = set()
+    for nodes in members.values():
+        facilities = sorted(n[1] for n in nodes if n[0] == "f")
+        managers = [n for n in nodes if n[0] == "m"]
+        for f in facilities:
+            want.add((f, facilities[0], len(facilities), len(managers)))
+    got = {tuple(r) for r in jobs.manager_facility_components(spark, sf001).collect()}
+    assert got == want
