@@ -106,46 +106,57 @@ def facility_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def accident_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """The accident-cause dimension: distinct (code, name) pairs of code list CID022."""
     return Register(spark, folder).accident_causes
 
 
 def operation_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The operation-type dimension: distinct (code, name) pairs of code list CID002."""
     return Register(spark, folder).operation_types
 
 
 def place_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The place-type dimension: distinct (code, name) pairs of code list CID001."""
     return Register(spark, folder).place_types
 
 
 def surface_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The surface dimension: each surfacing type code with its material class."""
     return Register(spark, folder).surface_types
 
 
 def latest_inspection(spark: SparkSession, folder: str) -> DataFrame:
+    """Each facility's latest verdict as a whole row (date, then request number, then arrival)."""
     return Register(spark, folder).latest_inspection.select(*tables.LATEST_COLUMNS)
 
 
 def latest_inspection_literal(spark: SparkSession, folder: str) -> DataFrame:
+    """Each facility's latest verdict date paired with every review flag it ever had."""
     return tables.latest_inspection_literal(Register(spark, folder).inspection_rows)
 
 
 def facility_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The published facility table: located, inspected and surfaced, one row per facility."""
     return Register(spark, folder).facility_table
 
 
 def facility_table_literal(spark: SparkSession, folder: str) -> DataFrame:
+    """The facility table with codes as sent, 32-bit coordinates and the lowest review flag."""
     return Register(spark, folder).facility_table_literal
 
 
 def accident_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The published accident table: upper-case 'R' causes, first arrival per accident."""
     return Register(spark, folder).accident_table
 
 
 def equipment_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The published equipment table: first listing of every piece of equipment."""
     return Register(spark, folder).equipment_table
 
 
 def manager_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The published manager table: managers with a type, lowest facility per manager."""
     return Register(spark, folder).manager_table
 
 
@@ -153,42 +164,51 @@ def manager_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def region_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """The region of each published facility, from the start of its address."""
     return regions.region_assignment(Register(spark, folder).facility_table)
 
 
 def category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Private, public, mandatory, non-mandatory, outdoor and indoor counts for 17 regions."""
     return regions.category_counts(Register(spark, folder).facility_table)
 
 
 def ownership_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-number private and public shares per region."""
     return regions.ownership_shares(Register(spark, folder).facility_table)
 
 
 def region_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Published facilities in each of the 17 regions."""
     return regions.region_totals(Register(spark, folder).facility_table)
 
 
 def top_places(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most common place types per region, named."""
     r = Register(spark, folder)
     return regions.top_places(r.facility_table, r.place_types)
 
 
 def surface_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Every surfacing code per region, ranked by facilities, with its material."""
     r = Register(spark, folder)
     return regions.surface_mix(r.facility_table, r.clean_equipment)
 
 
 def region_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The 17-region dashboard profile: shares, counts, top places, top surfaces."""
     r = Register(spark, folder)
     return regions.region_profile(r.facility_table, r.place_types, r.clean_equipment)
 
 
 def region_profile_literal(spark: SparkSession, folder: str) -> DataFrame:
+    """The profile with national lists, code-order surfaces and 충남's short name only."""
     r = Register(spark, folder)
     return regions.region_profile_literal(r.facility_table, r.place_types, r.clean_equipment)
 
 
 def profile_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region's profile as one compact JSON document."""
     return regions.profile_json(region_profile(spark, folder))
 
 
@@ -196,35 +216,42 @@ def profile_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def accident_facility_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Every clean accident with its facility and region, flagged when unmatched."""
     r = Register(spark, folder)
     return accidents.accident_facility_match(r.clean_accidents, r.facility_table)
 
 
 def accidents_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Published accidents per region and cause (unmatched under a null region)."""
     r = Register(spark, folder)
     return accidents.accidents_by_region(r.accident_table, r.facility_table)
 
 
 def accidents_by_cause_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Published accidents per month and cause."""
     return accidents.accidents_by_cause_month(Register(spark, folder).accident_table)
 
 
 def accident_rate_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Accidents per thousand published facilities in each region."""
     r = Register(spark, folder)
     return accidents.accident_rate_by_region(r.accident_table, r.facility_table)
 
 
 def repeat_accident_facilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Facilities with two accidents at most a year apart."""
     r = Register(spark, folder)
     return accidents.repeat_accident_facilities(r.accident_table, r.facility_table)
 
 
 def accidents_by_surface(spark: SparkSession, folder: str) -> DataFrame:
+    """Accident rates of published facilities by surfacing code."""
     r = Register(spark, folder)
     return accidents.accidents_by_surface(r.facility_table, r.accident_table)
 
 
 def accidents_by_place_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Accident rates of published facilities by place type."""
     r = Register(spark, folder)
     return accidents.accidents_by_place_type(r.facility_table, r.accident_table, r.place_types)
 
@@ -252,39 +279,47 @@ def approx_distinct_facilities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_equipment(spark: SparkSession, folder: str) -> DataFrame:
+    """Equipment naming facility serials that the facility feed never lists."""
     r = Register(spark, folder)
     return equipment.orphan_equipment(r.clean_equipment, r.facility_items)
 
 
 def duplicate_install_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Installation-test numbers used by equipment of several facilities."""
     return equipment.duplicate_install_numbers(Register(spark, folder).equipment_table)
 
 
 def facilities_without_surface(spark: SparkSession, folder: str) -> DataFrame:
+    """Inspected clean facilities without any surfacing row."""
     r = Register(spark, folder)
     return equipment.facilities_without_surface(r.clean_facilities, r.latest_inspection, r.clean_equipment)
 
 
 def equipment_per_place_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Equipment count and average per published facility, by place type."""
     r = Register(spark, folder)
     return equipment.equipment_per_place_type(r.facility_table, r.equipment_table)
 
 
 def equipment_check_recency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per published facility: equipment, latest check date, unreadable check dates."""
     r = Register(spark, folder)
     return equipment.equipment_check_recency(r.facility_table, r.equipment_table)
 
 
 def equipment_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Equipment per region and type code over published facilities."""
     r = Register(spark, folder)
     return equipment.equipment_type_counts(r.equipment_table, r.facility_table)
 
 
 def approx_top_equipment_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most frequent equipment types per region."""
     return equipment.top_equipment_types(equipment_type_counts(spark, folder))
 
 
 def surface_mix_by_setting(spark: SparkSession, folder: str) -> DataFrame:
+    """Published facilities per setting and surfacing code."""
     return equipment.surface_mix_by_setting(Register(spark, folder).facility_table)
 
 
@@ -292,6 +327,7 @@ def surface_mix_by_setting(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def uninspected_facilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean facilities with no usable verdict."""
     r = Register(spark, folder)
     inspected = r.inspection_rows.where(F.col("facility_id").isNotNull()).select("facility_id")
     return (r.clean_facilities.select("facility_id", "facility_code").distinct()
@@ -299,32 +335,39 @@ def uninspected_facilities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inspection_pass_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Pass and fail counts and pass share by region and verdict year."""
     r = Register(spark, folder)
     return inspections.inspection_pass_rates(r.clean_inspections, r.facility_table)
 
 
 def agency_pass_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Pass and fail counts and pass share by agency and test type."""
     return inspections.agency_pass_rates(Register(spark, folder).clean_inspections)
 
 
 def inspection_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Days between successive verdict dates of each facility."""
     return inspections.inspection_intervals(Register(spark, folder).inspection_rows)
 
 
 def reinspection_turnaround(spark: SparkSession, folder: str) -> DataFrame:
+    """For each failed verdict, the next pass of the facility and the days until it."""
     return inspections.reinspection_turnaround(Register(spark, folder).clean_inspections)
 
 
 def late_inspection_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdicts that arrived in a later pull more than 30 days after their date."""
     return inspections.late_inspection_rows(Register(spark, folder).clean_inspections)
 
 
 def overdue_inspections(spark: SparkSession, folder: str) -> DataFrame:
+    """Published facilities whose latest verdict failed or whose validity lapsed."""
     r = Register(spark, folder)
     return inspections.overdue_inspections(r.facility_table, r.latest_inspection)
 
 
 def validity_lapses_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Published facilities by the month their latest certificate lapses."""
     r = Register(spark, folder)
     return inspections.validity_lapses_by_month(r.facility_table, r.latest_inspection)
 
@@ -345,15 +388,18 @@ def approx_interval_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Each paged scan of the manager feed against its stated total."""
     return managers.feed_completeness(Register(spark, folder).feed_pages)
 
 
 def manager_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region: published facilities, those with a manager, and distinct managers."""
     r = Register(spark, folder)
     return managers.manager_coverage(r.facility_table, r.clean_managers)
 
 
 def shared_managers(spark: SparkSession, folder: str) -> DataFrame:
+    """Managers responsible for more than one facility."""
     return managers.shared_managers(Register(spark, folder).clean_managers)
 
 
@@ -409,14 +455,17 @@ def nearby_facility_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def facility_register_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The current facility register: the latest arrival of each serial wins."""
     return history.facility_register(Register(spark, folder).facility_items)
 
 
 def facility_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each facility's feed fields with its validity interval."""
     return history.facility_change_history(Register(spark, folder).facility_items)
 
 
 def register_changes_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """New and changed facilities per pull day."""
     return history.register_changes_by_day(facility_change_history(spark, folder))
 
 
@@ -453,10 +502,12 @@ def dimension_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Facility counts over every combination of region, ownership, setting and mandate."""
     return regions.category_cube(Register(spark, folder).facility_table)
 
 
 def table_contract_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the eight published tables that break a database limit, per rule."""
     return quality.table_contract_violations(Register(spark, folder).published())
 
 
@@ -512,6 +563,7 @@ def accident_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def accident_cause_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the cause classifier, save it, and predict held-out accidents' causes."""
     return prediction.accident_cause_classifier(
         Register(spark, folder).accident_table, model_path=run_folder(spark, "cause_model"))
 
@@ -520,6 +572,7 @@ def accident_cause_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def accident_stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the accident feed and count accidents per day and cause by timeliness."""
     root = run_folder(spark, "accident_stream")
     q = stream_accidents.start(spark, stream_source_path(folder, "accident_items"),
                                f"{root}/store", f"{root}/checkpoint")
@@ -528,6 +581,7 @@ def accident_stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inspection_stream_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the inspection feed into a stored latest verdict per facility."""
     root = run_folder(spark, "inspection_stream")
     q = stream_inspections.start(spark, stream_source_path(folder, "inspection_items"),
                                  f"{root}/store", f"{root}/checkpoint")
@@ -536,6 +590,7 @@ def inspection_stream_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the inspection feed into a staged table, once per arrival position."""
     root = run_folder(spark, "feed_stream")
     q = stream_ingest.start(spark, stream_source_path(folder, "inspection_items"),
                             f"{root}/staged", f"{root}/checkpoint")
