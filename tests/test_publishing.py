@@ -108,3 +108,7 @@ def test_location_csv_keeps_its_index_as_row_number(spark, tmp_path):
     path.write_text(',ciSeq,addr,lat,lng\n0,11,"서울 중구, 1",37.5,126.9\n1,12,,,\n', encoding="utf-8")
     got = [tuple(r) for r in read_location_csv(spark, str(path)).collect()]
     assert got == [(0, 11, "서울 중구, 1", 37.5, 126.9), (1, 12, None, None, None)]
+
+
+def test_restart_job_reports_like_an_uninterrupted_refresh(spark, sf0001):
+    assert rows_of_spark(jobs.refresh_restart(spark, sf0001)) == rows_of_spark(jobs.daily_refresh(spark, sf0001))
