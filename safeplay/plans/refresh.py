@@ -95,10 +95,13 @@ def stage_feeds(register, path: str) -> None:
     write_parquet(feed_completeness(register.feed_pages), f"{path}/completeness")
 
 
-def daily_refresh(register, root: str, stop_before: str = None) -> DataFrame:
+def daily_refresh(register, root: str, stop_before: str = None,
+                  single_file_tables=("facility_table",)) -> DataFrame:
     """Run (or resume) the reload under ``root``; returns the per-table report.
 
     ``register`` is a :class:`safeplay.context.Register` over the raw feeds.
+    Every table is exported as CSV parts sorted across parts by its export
+    order; tables named in ``single_file_tables`` also get one sorted file.
     """
     spark = register.spark
     staged, _ = _stage(spark, root, "staged", lambda path: stage_feeds(register, path), stop_before)
@@ -143,8 +146,9 @@ def daily_refresh(register, root: str, stop_before: str = None) -> DataFrame:
             if name == "manager_table" and incomplete:
                 continue
             snapshot = spark.read.parquet(f"{path}/parquet/{name}")
-            write_csv(snapshot, f"{path}/csv/{name}")
-            write_csv(snapshot, f"{path}/csv_single/{name}", single_file=True, sort_by=export_order(name))
+            write_csv(snapshot, f"{path}/csv/{name}", sort_by=export_order(name))
+            if name in single_file_tables:
+                write_csv(snapshot, f"{path}/csv_single/{name}", single_file=True, sort_by=export_order(name))
             write_json_lines(snapshot, f"{path}/json/{name}", key)
         fac = spark.read.parquet(f"{path}/parquet/facility_table")
         profile = regions.region_profile(fac, spark.read.parquet(f"{path}/parquet/place_types"),

@@ -26,15 +26,19 @@ def write_parquet(df: DataFrame, path: str) -> None:
 def write_csv(df: DataFrame, path: str, single_file: bool = False, sort_by=None, header: bool = True) -> None:
     """Write header CSV, replacing earlier output in full.
 
-    The multi-part layout writes in parallel.  ``single_file=True`` produces
-    one part sorted by ``sort_by`` (a global sort into one partition); use it
-    only for tables meant to be shipped as one file."""
+    The multi-part layout writes in parallel; with ``sort_by`` it is range
+    partitioned, so the parts taken in name order are globally sorted.
+    ``single_file=True`` produces one part sorted by ``sort_by``; every row
+    then passes through one task, so keep it for tables of bounded size that
+    are meant to be shipped as one file."""
     opts = dict(CSV_OPTIONS, header=str(header).lower())
-    out = df
+    order = [] if not sort_by else ([sort_by] if isinstance(sort_by, str) else list(sort_by))
     if single_file:
         out = df.repartition(1)
-        if sort_by:
-            out = out.sortWithinPartitions(*([sort_by] if isinstance(sort_by, str) else sort_by))
+        if order:
+            out = out.sortWithinPartitions(*order)
+    else:
+        out = df.orderBy(*order) if order else df
     out.write.mode("overwrite").options(**opts).csv(path)
 
 

@@ -92,13 +92,21 @@ def test_json_export_job(spark, sf0001):
     assert doc["accident_id"] == str(sample.accident_id) and all(isinstance(v, str) for v in doc.values())
 
 
-def test_refresh_single_file_exports_are_sorted(spark, sf0001, tmp_path):
+def test_refresh_exports_are_sorted_across_parts(spark, sf0001, tmp_path):
+    import csv
+    import glob
     root = str(tmp_path / "sorted")
     refresh.daily_refresh(Register(spark, sf0001), root)
-    equipment = files.read_csv(spark, f"{root}/published/csv_single/equipment_table",
-                               spark.read.parquet(f"{root}/published/parquet/equipment_table").schema)
-    keys = [(r.facility_id is not None, r.facility_id or 0, r.equipment_id) for r in equipment.collect()]
+    keys = []
+    for part in sorted(glob.glob(f"{root}/published/csv/equipment_table/part-*.csv")):
+        with open(part, encoding="utf-8", newline="") as f:
+            for row in csv.DictReader(f):
+                fid = row["facility_id"]
+                keys.append((fid != "", int(fid) if fid else 0, int(row["equipment_id"])))
+    assert len(keys) == spark.read.parquet(f"{root}/published/parquet/equipment_table").count()
     assert keys == sorted(keys)
+    single = glob.glob(f"{root}/published/csv_single/facility_table/part-*.csv")
+    assert len(single) == 1 and not glob.glob(f"{root}/published/csv_single/equipment_table")
 
 
 def test_location_csv_keeps_its_index_as_row_number(spark, tmp_path):
