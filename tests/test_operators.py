@@ -138,3 +138,34 @@ def test_manager_components_match_union_find(spark, sf001):
             want.add((f, facilities[0], len(facilities), len(managers)))
     got = {tuple(r) for r in jobs.manager_facility_components(spark, sf001).collect()}
     assert got == want
+
+
+def test_geocode_resolver_answers_only_misses(spark):
+    from safeplay.operators.geocoding import geocode
+    # Addresses and coordinates made up for the test.
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "b"), (4, "c"), (5, None)], "row_no long, address string")
+    hits = spark.createDataFrame([("a", 2, 1.0, 1.0), ("a", 1, 2.0, 2.0)], "address string, hit_no int, lat double, lng double")
+
+    def resolver(pdf):
+        known = pdf[pdf["address"] == "b"].copy()
+        known["lat"], known["lng"] = 9.0, 9.5
+        return known
+
+    got = sorted((r.row_no, r.hit_lat, r.hit_lng) for r in geocode(rows, hits, resolver=resolver).collect())
+    assert got == [(1, 2.0, 2.0), (2, 9.0, 9.5), (3, 9.0, 9.5)]
+    assert sorted(r.row_no for r in geocode(rows, hits).collect()) == [1]
+
+
+def test_reverse_geocode_resolver_answers_only_misses(spark):
+    from safeplay.operators.geocoding import reverse_geocode
+    # Coordinates and addresses made up for the test.
+    rows = spark.createDataFrame([(1, 1.0, 1.0), (2, 3.0, 3.0), (3, 4.0, 4.0)], "row_no long, lat double, lng double")
+    hits = spark.createDataFrame([("x", 1, 1.0, 1.0)], "address string, hit_no int, lat double, lng double")
+
+    def resolver(pdf):
+        known = pdf[pdf["lat"] == 3.0].copy()
+        known["address"] = "resolved"
+        return known
+
+    got = sorted((r.row_no, r.hit_address) for r in reverse_geocode(rows, hits, resolver=resolver).collect())
+    assert got == [(1, "x"), (2, "resolved")]
