@@ -27,3 +27,16 @@ def test_location_scan_is_pruned_and_filtered(spark, sf0001):
     assert "PushedFilters: [IsNotNull(lat)" in text
     scan = [line for line in text.splitlines() if "location_rows" in line][0]
     assert "row_no" not in scan.split("ReadSchema")[1]
+
+
+def test_first_row_per_key_is_limited_before_the_shuffle(spark, sf0001):
+    """Each one-row-per-key step keeps a group limit on the map side, so a hot
+    key is cut to one row per task before it is exchanged."""
+    df = jobs.dedup_first_seen(spark, sf0001)
+    text = df._jdf.queryExecution().executedPlan().toString()
+    lines = text.splitlines()
+    limits = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line]
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert len(limits) >= 2 and exchanges
+    # In the printed tree, the partial limit sits below (after) the exchange line.
+    assert any(i > exchanges[0] for i in limits) and any(i < exchanges[0] for i in limits)
