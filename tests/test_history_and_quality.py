@@ -89,3 +89,26 @@ def test_pulls_merged_one_by_one_into_stored_tables(spark, sf0001, tmp_path):
     assert sorted(map(tuple, register.collect())) == sorted(map(tuple, whole_register.collect()))
     whole_history = history.facility_change_history(raw)
     assert sorted(map(tuple, kept.read().collect())) == sorted(map(tuple, whole_history.collect()))
+
+
+def test_dimension_conflicts_match_brute_force(spark, odd):
+    from safeplay import jobs
+    dims = {
+        "accident_causes": jobs.accident_causes(spark, odd).collect(),
+        "operation_types": jobs.operation_types(spark, odd).collect(),
+        "place_types": jobs.place_types(spark, odd).collect(),
+        "surface_types": jobs.surface_types(spark, odd).collect(),
+    }
+    want = set()
+    for dim, rows in dims.items():
+        pairs = [(r[0], r[1]) for r in rows]
+        kinds = [("code", 0, 1)] + ([("name", 1, 0)] if dim == "place_types" else [])
+        for kind, v, o in kinds:
+            grouped = {}
+            for p in pairs:
+                grouped.setdefault(p[v], set()).add(p[o])
+            for value, others in grouped.items():
+                if len(others) > 1:
+                    want.add((dim, kind, value, len(others), tuple(sorted(others))))
+    got = {(r.dimension, r.kind, r.value, r.n, tuple(r.others)) for r in jobs.dimension_conflicts(spark, odd).collect()}
+    assert got == want and got
