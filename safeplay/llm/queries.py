@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safeplay.llm.bpe_codec import BpeCodec
+from safeplay.llm.decontamination import contamination
+from safeplay.llm.license_scan import license_notices
 from safeplay.llm.near_duplicates import near_duplicates
 from safeplay.llm.token_counts import TokenCounter
 
@@ -48,3 +50,22 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shingle count and the group of near-duplicates it belongs to."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats passages of benchmark items, and of which."""
+    found = contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """License labels of each document, with the places of the fixed phrases."""
+    labels = lambda only: F.array_join(F.sort_array(F.collect_set(F.when(only, F.col("label")))), ",")
+    exact = F.coalesce("exact", F.lit(False))
+    return (license_notices(_table(spark, folder, "documents")).groupBy("doc_id")
+            .agg(F.max("n_words").alias("n_words"), F.count_if(exact).alias("n_base"),
+                 F.min(F.when(exact, F.col("start"))).alias("first_word"),
+                 F.max(F.when(exact, F.col("start"))).alias("last_word"),
+                 labels(exact).alias("base_labels"), labels(F.lit(True)).alias("labels"),
+                 F.coalesce(F.max("score"), F.lit(0.0)).alias("score")))
