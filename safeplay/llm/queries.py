@@ -10,10 +10,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from safeplay.llm import secret_scan
 from safeplay.llm.bpe_codec import BpeCodec
 from safeplay.llm.decontamination import contamination
 from safeplay.llm.license_scan import license_notices
 from safeplay.llm.near_duplicates import near_duplicates
+from safeplay.llm.personal_data import KINDS, personal_data
+from safeplay.llm.secret_scan import secrets
+from safeplay.llm.spans import listed, of_kind
 from safeplay.llm.token_counts import TokenCounter
 
 CONTEXT_TOKENS = 1024
@@ -69,3 +73,18 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
                  F.max(F.when(exact, F.col("start"))).alias("last_word"),
                  labels(exact).alias("base_labels"), labels(F.lit(True)).alias("labels"),
                  F.coalesce(F.max("score"), F.lit(0.0)).alias("score")))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of each document: counts of the known forms, their digest, and all spans."""
+    found = _table(spark, folder, "documents").select("doc_id", secrets("text").alias("s"))
+    return found.select("doc_id", *(F.size(of_kind("s", (k,))).cast("long").alias(f"n_{k}") for k in secret_scan.KNOWN_KINDS),
+                        F.sha2(listed(of_kind("s", secret_scan.KNOWN_KINDS)), 256).alias("base_sha256"),
+                        listed("s").alias("spans"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of each document: counts and digest of the strict forms, and all spans."""
+    found = _table(spark, folder, "documents").select("doc_id", personal_data("text").alias("s"))
+    return found.select("doc_id", *(F.size(of_kind("s", (k,))).cast("long").alias(f"n_{k}") for k in KINDS),
+                        F.sha2(listed(of_kind("s", KINDS)), 256).alias("base_sha256"), listed("s").alias("spans"))
