@@ -19,6 +19,8 @@ from safeplay.llm.personal_data import KINDS, personal_data
 from safeplay.llm.secret_scan import secrets
 from safeplay.llm.spans import listed, of_kind
 from safeplay.llm.token_counts import TokenCounter
+from safeplay.llm.toxicity import fit_toxicity
+from safeplay.llm.vector_duplicates import vector_duplicates
 
 CONTEXT_TOKENS = 1024
 
@@ -88,3 +90,17 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     found = _table(spark, folder, "documents").select("doc_id", personal_data("text").alias("s"))
     return found.select("doc_id", *(F.size(of_kind("s", (k,))).cast("long").alias(f"n_{k}") for k in KINDS),
                         F.sha2(listed(of_kind("s", KINDS)), 256).alias("base_sha256"), listed("s").alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document by a model that never saw the held-out fifth of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = fit_toxicity(documents, labels.where(~held_out))
+    return (documents.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of near-duplicates and the group that links form."""
+    return vector_duplicates(_table(spark, folder, "embeddings"))
