@@ -8,9 +8,14 @@ of 0.75, two texts share no band with a probability of five in a million.
 
 Texts with equal shingle sets are one class and take part once.  A band's
 bucket proposes a star, each member with the smallest, instead of all pairs.
-Links are then confirmed on the full sets.  Where a bucket still holds several
-components, the pairs between them are confirmed too, so the stars lose no
-link that all pairs would have found.
+Links are then confirmed on the full sets.
+
+The members of buckets that still hold several components may have links that
+no star proposed.  They are joined exactly, by prefix filter: with its shingles
+ordered from rare to common, a text shares one of its first quarter with every
+text that is similar enough.  Edited copies of one text that are no longer
+similar to each other differ in just these rare shingles, so a large family of
+them yields few pairs.
 """
 
 import hashlib
@@ -18,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from safeplay.llm.shingles import mixed, shingles
@@ -30,6 +35,8 @@ BINS = 1 << BIN_BITS
 PERCENT = 75
 # Documents compared with one partner in one go; more are dealt out over several tasks.
 SHARE = 256
+# Ids of compared documents (8 bytes each) sent whole to every task; more are joined by shuffling.
+BROADCAST_IDS = 1_000_000
 
 _DRAWS = np.random.Generator(np.random.PCG64(11)).integers(BINS, size=(4096, BINS))
 _WEIGHTS = np.random.Generator(np.random.PCG64(13)).integers(1 << 63, dtype=np.uint64, size=(BANDS, BINS // BANDS))
@@ -84,6 +91,11 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           for n, name in enumerate("ab")], names=["a", "b"])
 
 
+def _of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` with one of ``ids`` (distinct and stored); other texts stay unshuffled if ids are few."""
+    return texts.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi")
+
+
 def confirmed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The rows (a, b) of ``pairs`` whose texts reach the similarity.
 
@@ -95,11 +107,36 @@ def confirmed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     dealt = pairs.join(many, "a", "left").select(
         "a", "b", F.coalesce(F.pmod(F.xxhash64("b"), "parts"), F.lit(0)).alias("part"))
     needed = dealt.unionByName(dealt.select("a", F.col("a").alias("b"), "part").distinct())
-    rows = (needed.join(texts.select(F.col("id").alias("b"), "text"), "b")
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near_duplicates")
+    rows = (needed.join(_of(texts, ids).select(F.col("id").alias("b"), "text"), "b")
             .repartition("a", "part").sortWithinPartitions("a", "part", F.col("a") != F.col("b")))
     return rows.select("a", "b", "text").mapInArrow(_compare, pairs.select("a", "b").schema)
 
 
+def _prefix_pairs(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ``members`` (id, n, component) in different components that can be similar enough.
+
+    A pair shares a shingle that is among the rarest quarter of the larger set
+    and among the rarest seventh of the smaller one, and after the first one that
+    they share, both have enough shingles left to reach the similarity.
+    """
+    keep = lambda df: stored(df, "near_duplicates")
+    hashes = F.arrow_udf(lambda column: pa.array([shingles(t.as_py()).view(np.int64) for t in column],
+                                                 pa.list_(pa.int64())), "array<bigint>")
+    tokens = keep(_of(texts, members.select("id")).select("id", F.explode(hashes("text")).alias("token")))
+    common = keep(tokens.groupBy("token").agg(F.count("*").alias("uses")).where("uses > 1"))
+    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.coalesce("uses", F.lit(1)), "token"))
+    first = (tokens.join(common, "token", "left").withColumn("rank", rank).join(members, "id")
+             .where(f"uses > 1 and rank <= n - ceil(n * {PERCENT} / 100) + 1"))
+    first = keep(first.withColumn("rarest", F.expr(f"rank <= n - ceil(n * {2 * PERCENT} / {100 + PERCENT}) + 1"))
+                 .select("token", "id", "n", "component", "rank", "rarest"))
+    return (first.alias("x").join(first.where("rarest").alias("y"), F.expr(f"""x.token = y.token
+                and x.component != y.component and (x.n > y.n or x.n = y.n and x.id > y.id)
+                and 100 * y.n >= {PERCENT} * x.n
+                and {100 + PERCENT} * (1 + least(x.n - x.rank, y.n - y.rank)) >= {PERCENT} * (x.n + y.n)"""))
+            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Groups documents that links of at least 75 % Jaccard similarity connect.
 
@@ -122,19 +159,14 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     links = keep(confirmed(texts, stars))
     components = connected_components(links, "a", "b")
 
-    # Buckets that the stars left in several components: compare across these.
+    # Buckets that the stars left in several components.
     placed = buckets.join(components.withColumnRenamed("node", "id"), "id", "left").select(
         "bucket", "id", "n", F.coalesce("component", "id").alias("component"))
     split = keep(placed.join(centres.select("bucket"), "bucket").groupBy("bucket")
                  .agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high"))
-    open_rows = keep(placed.join(split.select("bucket"), "bucket"))
-    one, other = open_rows.alias("one"), open_rows.alias("other")
-    across = (one.join(other, F.expr(f"""one.bucket = other.bucket and one.id < other.id
-                  and one.component != other.component
-                  and 100 * least(one.n, other.n) >= {PERCENT} * greatest(one.n, other.n)"""))
-              .select(F.col("one.id").alias("a"), F.col("other.id").alias("b")).distinct()
-              .join(stars, ["a", "b"], "left_anti"))
-    more = keep(confirmed(texts, keep(across)))
+    members = keep(placed.join(split.select("bucket"), "bucket").select("id", "n", "component").distinct())
+    across = keep(_prefix_pairs(texts, members).join(stars, ["a", "b"], "left_anti"))
+    more = keep(confirmed(texts, across))
     if not more.isEmpty():
         components = connected_components(links.unionByName(more), "a", "b")
 
