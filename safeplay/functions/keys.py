@@ -9,7 +9,7 @@ digit strings keep their exact value.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"\A[0-9]+\z"
 
 
 def is_digits(c: Column) -> Column:
@@ -22,6 +22,11 @@ def to_id(c: Column) -> Column:
     return F.when(is_digits(c), c.try_cast("bigint"))
 
 
+def is_id(c: Column) -> Column:
+    """True for digits-only text that fits a bigint; null input gives false."""
+    return to_id(c).isNotNull()
+
+
 def normalized_part(c: Column) -> Column:
     """An all-digit part without its leading zeros ('000' gives '0'); other text unchanged."""
     return F.when(is_digits(c), F.regexp_replace(c, r"^0+(?=[0-9])", "")).otherwise(c)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safeplay.context import Register
-from safeplay.functions import integer_code, is_digits, literal_code, normalized_code, to_id
+from safeplay.functions import integer_code, is_id, literal_code, normalized_code, to_id
 from safeplay.operators import components, geocoding, proximity
 from safeplay.plans import (
     accidents,
@@ -27,7 +27,7 @@ from safeplay.plans import (
     tables,
 )
 from safeplay.schemas import FACILITY_TABLE
-from safeplay.session import run_folder
+from safeplay.session import run_folder, stored
 from safeplay.sinks import files
 from safeplay.sinks.files import write_parquet
 from safeplay.sources.feeds import stream_source_path
@@ -415,7 +415,8 @@ def manager_facility_components(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(F.col("kind") == 0, 1)).alias("facility_count"),
         F.count(F.when(F.col("kind") == 1, 1)).alias("manager_count"))
     facilities = nodes.where(F.col("kind") == 0).select(F.col("id").alias("facility_id"), "component_id")
-    return facilities.join(sizes, "component_id").select(
+    # Stored, so that the rows of one large component can be split over many tasks.
+    return facilities.join(stored(sizes, "component_sizes"), "component_id").select(
         "facility_id", "component_id", "facility_count", "manager_count")
 
 
@@ -426,7 +427,7 @@ def duplicate_facility_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Serials that are probably one facility: linked by a shared facility
     code or identical coordinates, transitively."""
     r = Register(spark, folder)
-    items = r.facility_items.where(is_digits(F.col("facility_id"))).select(
+    items = r.facility_items.where(is_id(F.col("facility_id"))).select(
         to_id(F.col("facility_id")).alias("facility_id"), "code1", "code2")
     nodes = items.select("facility_id").distinct()
     by_code = (items.where(F.col("code1").isNotNull() & F.col("code2").isNotNull())
@@ -438,12 +439,12 @@ def duplicate_facility_groups(spark: SparkSession, folder: str) -> DataFrame:
     for linked in (by_code, located):
         # Star edges: each serial to the smallest serial sharing its value,
         # so a value shared by many serials adds one edge per serial, not all pairs.
-        hub = linked.groupBy("k").agg(F.min("facility_id").alias("hub"))
+        hub = stored(linked.groupBy("k").agg(F.min("facility_id").alias("hub")), "shared_values")
         star = linked.join(hub, "k").select(F.col("facility_id").alias("src"), F.col("hub").alias("dst"))
         edges = star if edges is None else edges.unionByName(star)
     comp = components.connected_components(edges.where(F.col("src") != F.col("dst")))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return (comp.join(sizes, "component").where(F.col("group_size") >= 2)
+    return (comp.join(stored(sizes, "component_sizes"), "component").where(F.col("group_size") >= 2)
             .select(F.col("node").alias("facility_id"), F.col("component").alias("group_id"), "group_size"))
 
 

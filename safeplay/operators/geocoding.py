@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from safeplay.operators.dedup import first_per_key
+from safeplay.session import stored
 
 
 def geocode(rows: DataFrame, hits: DataFrame, address: str = "address", resolver=None) -> DataFrame:
@@ -36,7 +37,8 @@ def geocode(rows: DataFrame, hits: DataFrame, address: str = "address", resolver
         resolved = missing.mapInPandas(resolve, "address string, lat double, lng double").select(
             F.col("address").alias(address), F.col("lat").alias("hit_lat"), F.col("lng").alias("hit_lng"))
         best = best.unionByName(resolved)
-    return rows.join(best, address, "inner")
+    # Stored, so that the rows of a frequent address can be split over many tasks.
+    return rows.join(stored(best, "geocoding"), address, "inner")
 
 
 def reverse_geocode(rows: DataFrame, hits: DataFrame, resolver=None) -> DataFrame:
@@ -61,4 +63,4 @@ def reverse_geocode(rows: DataFrame, hits: DataFrame, resolver=None) -> DataFram
 
         resolved = missing.mapInPandas(resolve, "lat double, lng double, address string")
         best = best.unionByName(resolved.withColumnRenamed("address", "hit_address"))
-    return rows.join(best, ["lat", "lng"], "inner")
+    return rows.join(stored(best, "geocoding"), ["lat", "lng"], "inner")

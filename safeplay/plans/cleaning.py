@@ -21,6 +21,7 @@ from safeplay.functions import (
     empty_to_null,
     integer_code,
     is_digits,
+    is_id,
     literal_code,
     normalized_code,
     parse_date,
@@ -44,7 +45,7 @@ def classify_facilities(raw: DataFrame) -> DataFrame:
     """Facility rows with ``reason``: bad_id for a serial that is not digits
     only, missing_required when one of the eight fields is null."""
     reason = (
-        F.when(~is_digits(F.col("facility_id")), F.lit(BAD_ID))
+        F.when(~is_id(F.col("facility_id")), F.lit(BAD_ID))
         .when(any_null(FACILITY_FIELDS), F.lit(MISSING_REQUIRED))
     )
     return raw.withColumn("reason", reason)
@@ -53,7 +54,7 @@ def classify_facilities(raw: DataFrame) -> DataFrame:
 def first_seen_serials(raw: DataFrame) -> DataFrame:
     """The earliest arrival of each integer serial among rows with a
     digits-only facility_id ('0123' and '123' are one serial)."""
-    rows = raw.where(is_digits(F.col("facility_id"))).withColumn(
+    rows = raw.where(is_id(F.col("facility_id"))).withColumn(
         "facility_id", to_id(F.col("facility_id")))
     return first_per_key(rows, "facility_id", arrival_order())
 
@@ -98,7 +99,7 @@ def classify_accidents(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     id and both code parts are digits only.  ``dedupe=False`` keeps copies,
     for callers that pick one row per key and so cannot be affected by them."""
     rows = (distinct_arrivals(raw) if dedupe else raw).where(F.col("code1").isNotNull())
-    ok = is_digits(F.col("accident_id")) & is_digits(F.col("code1")) & is_digits(F.col("code2"))
+    ok = is_id(F.col("accident_id")) & is_digits(F.col("code1")) & is_digits(F.col("code2"))
     return rows.withColumn("reason", F.when(~ok, F.lit(BAD_ID)))
 
 
@@ -129,7 +130,7 @@ EQUIPMENT_COLUMNS = ["equipment_id", "facility_id"] + EQUIPMENT_TEXT
 
 
 def classify_equipment(raw: DataFrame) -> DataFrame:
-    ok = is_digits(F.col("equipment_id")) & is_digits(F.col("facility_id"))
+    ok = is_id(F.col("equipment_id")) & is_id(F.col("facility_id"))
     return raw.withColumn("reason", F.when(~ok, F.lit(BAD_ID)))
 
 
@@ -186,7 +187,7 @@ MANAGER_COLUMNS = ["manager_id", "facility_id", "manager_type", "started_on", "e
 
 def classify_managers(items: DataFrame) -> DataFrame:
     """Parsed manager items with ``reason`` bad_id unless both ids are digits only."""
-    ok = is_digits(F.col("manager_id")) & is_digits(F.col("facility_id"))
+    ok = is_id(F.col("manager_id")) & is_id(F.col("facility_id"))
     return items.withColumn("reason", F.when(~ok, F.lit(BAD_ID)))
 
 

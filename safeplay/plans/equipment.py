@@ -9,7 +9,7 @@ facility table, so the join sees at most one row per facility and type.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from safeplay.functions import is_digits, parse_date, to_id
+from safeplay.functions import is_id, parse_date, to_id
 from safeplay.operators.ranking import rank_within
 from safeplay.plans.regions import with_region
 from safeplay.plans.tables import is_surface
@@ -17,7 +17,7 @@ from safeplay.plans.tables import is_surface
 
 def orphan_equipment(clean_equipment: DataFrame, facility_items: DataFrame) -> DataFrame:
     """Facility serials named by equipment but absent from the facility feed."""
-    known = (facility_items.where(is_digits(F.col("facility_id")))
+    known = (facility_items.where(is_id(F.col("facility_id")))
              .select(to_id(F.col("facility_id")).alias("facility_id")).distinct())
     per_facility = clean_equipment.groupBy("facility_id").agg(F.count(F.lit(1)).alias("equipment_rows"))
     return per_facility.join(known, "facility_id", "left_anti")

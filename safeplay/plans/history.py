@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from safeplay.functions import is_digits, to_id
+from safeplay.functions import is_id, to_id
 from safeplay.schemas import FACILITY_FIELDS
 
 def _arrival() -> F.Column:
@@ -21,7 +21,7 @@ def _arrival() -> F.Column:
 
 
 def _valid_rows(facility_items: DataFrame) -> DataFrame:
-    return (facility_items.where(is_digits(F.col("facility_id")))
+    return (facility_items.where(is_id(F.col("facility_id")))
             .withColumn("facility_id", to_id(F.col("facility_id"))))
 
 

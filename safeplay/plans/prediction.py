@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from safeplay import vocabulary as V
+from safeplay.session import stored
 
 
 def held_out(id_col: str) -> F.Column:
@@ -83,7 +84,8 @@ def accident_risk_scores(facility_table, equipment_table, clean_inspections, acc
     """risk_score in [0, 1] for every published facility; the model is
     trained on facilities whose id is not divisible by 5 and saved to
     ``model_path`` when given."""
-    data = risk_labels(facility_features(facility_table, equipment_table, clean_inspections), accident_table)
+    data = stored(risk_labels(facility_features(facility_table, equipment_table, clean_inspections), accident_table),
+                  "accident_risk")
     model = risk_pipeline().fit(data.where(~held_out("facility_id")))
     if model_path:
         model.write().overwrite().save(model_path)
@@ -109,7 +111,7 @@ def cause_pipeline(features: int = 1 << 14) -> Pipeline:
         HashingTF(inputCol="words", outputCol="tf1", numFeatures=features),
         HashingTF(inputCol="bigrams", outputCol="tf2", numFeatures=features),
         VectorAssembler(inputCols=["tf1", "tf2"], outputCol="tf"),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+        IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001,
                            family="multinomial"),
     ])
@@ -122,7 +124,7 @@ def _text(df: DataFrame) -> DataFrame:
 
 def accident_cause_classifier(accident_table: DataFrame, model_path: str = None) -> DataFrame:
     """Predicted cause code for each held-out accident (id divisible by 5)."""
-    data = _text(accident_table)
+    data = stored(_text(accident_table), "accident_causes")
     model = cause_pipeline().fit(data.where(~held_out("accident_id")))
     if model_path:
         model.write().overwrite().save(model_path)

@@ -1,15 +1,15 @@
 """Parquet tables kept current by merging batches, one snapshot per batch.
 
-``VersionedTable`` writes each batch's result as a new snapshot named after
-the batch id, built from the latest snapshot committed before that id, and
-then commits it.  Replaying a batch id (after a restart, or a pull merged
-twice) rebuilds the same snapshot from the same inputs, so merges are
-idempotent; readers only ever see committed snapshots.
+``VersionedTable`` merges each batch into the newest committed snapshot,
+writes the result as the next one and then commits it together with the
+batch's id.  Batches may therefore come in any order, a batch that was merged
+before is skipped, and readers only ever see committed snapshots.
 
 ``KeyedStore`` is the common case: keep, per key, the row that is greatest
 under an ordering, so late or repeated rows never replace a newer result.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,18 +22,22 @@ class VersionedTable:
         self.path = path.rstrip("/")
 
     def _commits(self):
+        """The commit list, or None for a new table; any other read error stops the caller."""
         try:
             return self.spark.read.parquet(f"{self.path}/_commits")
-        except Exception:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
-    def latest_version(self, before: int = None):
+    def latest_version(self):
         commits = self._commits()
-        if commits is None:
-            return None
-        if before is not None:
-            commits = commits.where(F.col("version") < before)
-        return commits.agg(F.max("version")).first()[0]
+        return None if commits is None else commits.agg(F.max("version")).first()[0]
+
+    def merged(self, batch_id: int) -> bool:
+        """Whether a batch of this id is in the table."""
+        commits = self._commits()
+        return commits is not None and not commits.where(F.col("batch") == batch_id).isEmpty()
 
     def read(self, version: int = None) -> DataFrame:
         v = self.latest_version() if version is None else version
@@ -41,12 +45,18 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(f"{self.path}/v={v:012d}")
 
-    def commit(self, version: int, build) -> None:
-        """Write ``build(previous snapshot or None)`` as snapshot ``version``."""
-        prev_v = self.latest_version(before=version)
-        current = build(None if prev_v is None else self.read(prev_v))
+    def commit(self, batch_id: "int | None", build) -> None:
+        """Write ``build(newest snapshot or None)`` as the next snapshot.
+
+        Does nothing if ``batch_id`` was merged before.  Without an id the
+        batch is always merged, which suits merges that change nothing when repeated."""
+        if batch_id is not None and self.merged(batch_id):
+            return
+        newest = self.latest_version()
+        current = build(None if newest is None else self.read(newest))
+        version = 1 if newest is None else newest + 1
         current.write.mode("overwrite").parquet(f"{self.path}/v={version:012d}")
-        (self.spark.createDataFrame([(version,)], "version long")
+        (self.spark.createDataFrame([(version, batch_id)], "version long, batch long")
          .write.mode("append").parquet(f"{self.path}/_commits"))
 
 
@@ -56,9 +66,10 @@ class KeyedStore(VersionedTable):
         self.key = [key] if isinstance(key, str) else list(key)
         self.order = order
 
-    def upsert(self, batch: DataFrame, batch_id: int) -> None:
+    def upsert(self, batch: DataFrame) -> None:
+        """Merge rows; repeating a batch changes nothing, so a restarted or new stream may merge any again."""
         def build(prev):
             merged = batch if prev is None else prev.unionByName(batch)
             return first_per_key(merged, self.key, self.order)
 
-        self.commit(batch_id, build)
+        self.commit(None, build)

@@ -48,7 +48,8 @@ def _resolve(name):
 
 
 def _complete(status, body, root="response"):
-    return status == 200 and body is not None and body.rstrip().endswith(f"</{root}>") \
+    return status == 200 and body is not None \
+        and re.search(rf"</{root}\s*>(?:\s|<!--.*?-->)*\Z", body, re.DOTALL) is not None \
         and _TOTAL.search(body) is not None
 
 

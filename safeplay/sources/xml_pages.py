@@ -27,6 +27,7 @@ def page_schema(item_tags) -> T.StructType:
             T.StructField("pageNo", T.StringType(), True),
             T.StructField("totalCount", T.StringType(), True),
         ]), True),
+        T.StructField("_corrupt_record", T.StringType(), True),
     ])
 
 
@@ -34,7 +35,8 @@ def parse_bodies(pages: DataFrame, item_tags, root: str = "response") -> DataFra
     """Add ``doc`` (the parsed page) and ``usable``: status 200, a complete
     document ending with the closing root tag, and a stated totalCount."""
     parsed = pages.withColumn("doc", F.from_xml("body", page_schema(item_tags), XML_OPTIONS))
-    complete = F.rtrim(F.col("body")).endswith(f"</{root}>")
+    # The root may be closed with a space in its tag and followed by white space and comments.
+    complete = F.col("body").rlike(rf"(?s)</{root}\s*>(?:\s|<!--(?:(?!-->).)*-->)*\z") & F.col("doc._corrupt_record").isNull()
     usable = (
         (F.col("http_status") == 200)
         & F.coalesce(complete, F.lit(False))

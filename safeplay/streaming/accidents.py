@@ -12,7 +12,7 @@ week of its date, and late otherwise.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from safeplay.functions import is_digits, parse_iso_date, to_id
+from safeplay.functions import is_id, parse_iso_date, to_id
 from safeplay.sources.feeds import read_feed_stream
 
 def _first() -> F.Column:
@@ -22,7 +22,7 @@ def _first() -> F.Column:
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Running first arrival per valid accident id; rows that are not valid
     are grouped under a null id so the earliest pull of the feed is still known."""
-    valid = is_digits(F.col("accident_id")) & parse_iso_date(F.col("accident_date")).isNotNull()
+    valid = is_id(F.col("accident_id")) & parse_iso_date(F.col("accident_date")).isNotNull()
     keyed = stream.withColumn("id", F.when(valid, to_id(F.col("accident_id"))))
     return keyed.groupBy("id").agg(F.min(_first()).alias("first"))
 

@@ -5,11 +5,9 @@ and appended by the file sink, whose commit log makes each micro-batch land
 exactly once; after a stop, the query resumes from its checkpoint with
 neither gaps nor duplicates.
 
-Copies of a row share its pull time (``fetched_at``), and pulls arrive in
-time order, so a watermark on ``fetched_at`` bounds the state: once the
-stream has moved ``dedup_delay`` past a pull, that pull's positions are
-forgotten, and any copy still arriving for it was staged long before.
-``dedup_delay=None`` keeps every position in state instead.
+A pull may land days after later ones, so every staged position is remembered
+and no row is ever too late.  The state holds one small key per row; keep it in
+RocksDB (see ``session.CLUSTER_CONF``), where it lives on disk.
 """
 
 from pyspark.sql import SparkSession
@@ -20,16 +18,9 @@ from safeplay.sources.feeds import read_feed_stream
 
 
 def start(spark: SparkSession, source: str, target: str, checkpoint: str, feed: str = "inspection_items",
-          max_files_per_trigger=None, available_now: bool = True, dedup_delay: str = "7 days"):
+          max_files_per_trigger=None, available_now: bool = True):
     stream = read_feed_stream(spark, source, feed, max_files_per_trigger)
-    if dedup_delay:
-        # Watermarks need a zone-aware timestamp; the copy is a monotonic
-        # function of fetched_at, so adding it to the keys changes nothing.
-        stream = (stream.withColumn("_event_time", F.col("fetched_at").cast("timestamp"))
-                  .withWatermark("_event_time", dedup_delay))
-        staged = stream.dropDuplicates(ARRIVAL_POSITION + ["_event_time"]).drop("_event_time")
-    else:
-        staged = stream.dropDuplicates(ARRIVAL_POSITION)
+    staged = stream.dropDuplicates(ARRIVAL_POSITION)
     writer = (staged.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     if available_now:

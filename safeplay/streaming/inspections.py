@@ -5,7 +5,7 @@ per facility, and merged into the stored table by the same ordering
 (greatest verdict date, then greatest request number, then earliest
 arrival).  The merge keeps the greater row, so a re-delivered page or a late
 old verdict can never replace a newer result, and replaying a batch after a
-restart rewrites the same snapshot.
+restart changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +32,7 @@ def start(spark: SparkSession, source: str, path: str, checkpoint: str, max_file
 
     def sink(batch: DataFrame, batch_id: int):
         latest = latest_inspection(cleaning.clean_inspections(batch))
-        kept.upsert(latest.select(*LATEST_COLUMNS, "fetched_at", "page_no", "item_pos"), batch_id)
+        kept.upsert(latest.select(*LATEST_COLUMNS, "fetched_at", "page_no", "item_pos"))
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     if available_now:
