@@ -60,6 +60,12 @@ def parse(template: str, filters: dict[str, Callable[[str], str]]) -> list[tuple
     pieces.append(("text", template[at:]))
     pieces.reverse()
 
+    def add(nodes: list[tuple], node: tuple) -> None:
+        if node[0] == "text" and nodes and nodes[-1][0] == "text":
+            node = ("text", nodes.pop()[1] + node[1])
+        if node != ("text", ""):
+            nodes.append(node)
+
     def block(ends: tuple[str, ...]) -> tuple[list[tuple], str]:
         nodes = []
         while pieces:
@@ -68,10 +74,7 @@ def parse(template: str, filters: dict[str, Callable[[str], str]]) -> list[tuple
                 tree = _value(source, filters)
                 kind, source = ("text", tree[1]) if tree[0] == "constant" else ("value", tree)
             if kind == "text":
-                if nodes and nodes[-1][0] == "text":
-                    source = nodes.pop()[1] + source
-                if source:
-                    nodes.append(("text", source))
+                add(nodes, ("text", source))
             elif kind == "value":
                 nodes.append((kind, source))
             elif source in ends:
@@ -83,7 +86,8 @@ def parse(template: str, filters: dict[str, Callable[[str], str]]) -> list[tuple
                 then, end = block(("else", "endif"))
                 other = block(("endif",))[0] if end == "else" else []
                 if condition[0] == "constant":
-                    nodes += then if condition[1] else other
+                    for node in then if condition[1] else other:
+                        add(nodes, node)
                 else:
                     nodes.append(("if", condition, then, other))
             elif source == "generation":

@@ -73,20 +73,22 @@ _CUES = {"email": ("mail", "contact", "write"), "ip": ("ip", "host", "server"),
          "card": ("card", "visa", "paid"), "phone": ("phone", "call", "tel", "fax")}
 
 
-def _features(kind: str, s: str, cue: str, left: str, right: str) -> list[str]:
+def _features(kind: str, s: str, cue: str) -> list[str]:
     """Whole-span features of ``s`` as an entity of ``kind``."""
     digits = _digits(s)
     shape = re.sub("[0-9]+", "9", re.sub("[A-Za-z]+", "a", s))
     dashes = re.sub("[^-.() +@/:]", "", shape)
     out = ["bias", f"digits {min(len(digits), 20)}", f"marks {dashes[:6]}", f"cue {any(c in cue for c in _CUES[kind])}"]
-    out += ["cut number"] * (s[0].isalnum() and left.isalnum()) + ["cut number"] * (s[-1].isalnum() and right.isalnum())
     out += ["luhn"] * (len(digits) > 12 and passes_luhn(digits)) + ["letters"] * (digits != re.sub("[^A-Za-z0-9]", "", s))
     out += ["address"] * bool(re.fullmatch(r"[\w.%+-]+@[\w-]+(\.[\w-]+)+", s)) + [f"ends {s[-1].isalnum()}"]
+    out += [f"starts {s[0].isalnum() or s[0] in '+('}"]
+    parts = s.split(".")
+    out += ["four bytes"] * (len(parts) == 4 and all(p.isdigit() and len(p) < 4 and int(p) < 256 for p in parts))
     return [f"{kind} {f}" for f in out]
 
 
 class Segments:
-    """All candidate spans of one stretch with their features."""
+    """All candidate spans of one stretch with their features; none begins or ends inside a word or number."""
 
     def __init__(self, stretch: str, cue: str):
         self.tokens = [m.span() for m in _TOKEN.finditer(stretch)]
@@ -95,9 +97,10 @@ class Segments:
             for j in range(i, min(len(self.tokens), i + MAX_TOKENS)):
                 end = self.tokens[j][1]
                 s = stretch[start:end]
-                if sum(c.isdigit() for c in s) >= 4 or "@" in s[1:-1]:
-                    left, right = stretch[start - 1:start] if start else "", stretch[end:end + 1]
-                    self.spans += [(i, j + 1, kind, _features(kind, s, cue, left, right)) for kind in KINDS]
+                left, right = stretch[start - 1:start] if start else "", stretch[end:end + 1]
+                cut = s[0].isalnum() and left.isalnum() or s[-1].isalnum() and right.isalnum()
+                if not cut and (sum(c.isdigit() for c in s) >= 4 or "@" in s[1:-1]):
+                    self.spans += [(i, j + 1, kind, _features(kind, s, cue)) for kind in KINDS]
 
     def best(self, weights: dict[str, float]) -> list[tuple[int, int, str]]:
         """The likeliest division into entities and single outside tokens."""
@@ -153,7 +156,7 @@ def _made_up_line(rng: random.Random) -> tuple[str, str, "str | None"]:
     else:
         s = rng.choice([digits(rng.randint(4, 20)), f"{digits(4)}-{digits(2)}-{digits(2)}", f"{digits(1)}.{digits(4)}",
                         f"{digits(3)}/{digits(5)}", f"v{digits(1)}.{digits(2)}.{digits(3)}", f"a{digits(5)}b{digits(3)}",
-                        "".join(rng.choices("0123456789abcdef", k=40)), f"{digits(14)}e{digits(3)}"])
+                        f"10.{digits(1)}.{digits(2)}.{rng.randint(256, 999)}", "".join(rng.choices("0123456789abcdef", k=40)), f"{digits(14)}e{digits(3)}"])
         kind = "card" if s.isdigit() and len(s) > 15 and passes_luhn(s) else None
     return s, cue, kind
 
