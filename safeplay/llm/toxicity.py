@@ -157,7 +157,8 @@ def _fit(known: DataFrame) -> ToxicityModel:
     distance = Distance(_dictionary(samples[0], ORDINARY_BYTES), _dictionary(samples[1], TOXIC_BYTES))
 
     features = F.arrow_udf(lambda texts: pa.array([distance.features(t.as_py()) for t in texts]), "array<double>")
-    rows = known.where("half = 1").select("y", features("text").alias("x")).orderBy("id").collect()
+    # Sorted here, as Spark would compute the features twice to sort by range.
+    rows = sorted(known.where("half = 1").select("id", "y", features("text").alias("x")).collect())
     x, y = np.array([[*r.x, 1.0] for r in rows]), np.array([r.y for r in rows])
     weights = np.zeros(x.shape[1])
     ridge = np.diag([0.1] * (x.shape[1] - 1) + [1e-6])
