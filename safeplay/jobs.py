@@ -24,6 +24,7 @@ from safeplay.plans import (
     quality,
     refresh,
     regions,
+    scans,
     tables,
 )
 from safeplay.schemas import FACILITY_TABLE
@@ -488,6 +489,26 @@ def reverse_geocode(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("row_no", "facility_id", "lat", "lng", F.col("hit_address").alias("address"))
 
 
+def accident_inspection_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each accident's facility held a valid safety certificate on that day."""
+    r = Register(spark, folder)
+    return inspections.accident_inspection_status(r.accident_table, r.facility_table, r.inspection_rows)
+
+
+# --- full scans -------------------------------------------------------------
+
+
+def paged_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field of every item in the complete scans of all feeds."""
+    r = Register(spark, folder)
+    return scans.scanned_fields(r.feed_pages.unionByName(r.feed("scan_pages")))
+
+
+def facility_scan_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Facilities that each full scan adds, removes or changes against the one before."""
+    return scans.facility_scan_changes(Register(spark, folder).feed("scan_pages"))
+
+
 # --- checks, publishing and exports ---------------------------------------
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from safeplay import vocabulary as V
 from safeplay.functions import parse_iso_date
+from safeplay.operators.dedup import arrival_order, first_per_key
 from safeplay.plans.regions import with_region
 
 
@@ -104,3 +105,34 @@ def validity_lapses_by_month(facility_table: DataFrame, latest: DataFrame) -> Da
             .join(latest.select("facility_id", "valid_until"), "facility_id", "left")
             .withColumn("month", F.date_format(_valid_until(latest), "yyyy-MM")))
     return rows.groupBy("month").agg(F.count(F.lit(1)).alias("facility_count"))
+
+
+def accident_inspection_status(accident_table: DataFrame, facility_table: DataFrame,
+                               clean_inspections: DataFrame) -> DataFrame:
+    """Whether a facility's last verdict before each of its accidents was a
+    pass still valid on that day.
+
+    Verdicts are matched to distinct accident days, so a facility's window
+    holds at most two rows per day however many accidents it had."""
+    accidents = (accident_table.withColumn("accident_date", parse_iso_date(F.col("accident_date")))
+                 .where("accident_date is not null")
+                 .join(facility_table.select("facility_id", "facility_code"), "facility_code")
+                 .select("accident_id", "facility_id", "accident_date"))
+    verdicts = first_per_key(clean_inspections.where("facility_id is not null"), ["facility_id", "verdict_date"],
+                             [F.col("request_no").desc_nulls_last(), *arrival_order()])
+    verdicts = verdicts.select("facility_id", F.col("verdict_date").alias("accident_date"), F.struct(
+        "verdict_date", "passed", parse_iso_date(F.col("valid_until")).alias("valid_until")).alias("verdict"))
+    days = accidents.select("facility_id", "accident_date").distinct()
+    # A day's accidents come before its verdict, which is not strictly earlier.
+    earlier = (Window.partitionBy("facility_id").orderBy("accident_date", F.col("verdict").isNotNull())
+               .rowsBetween(Window.unboundedPreceding, -1))
+    last = (verdicts.unionByName(days, allowMissingColumns=True)
+            .withColumn("last", F.last("verdict", ignorenulls=True).over(earlier))
+            .where("verdict is null").select("facility_id", "accident_date", "last.*"))
+    status = (F.when(F.col("verdict_date").isNull(), "uninspected")
+              .when(~F.col("passed").eqNullSafe(F.lit(V.PASSED)), "failed")
+              .when(F.col("valid_until").isNull() | (F.col("valid_until") < F.col("accident_date")), "lapsed")
+              .otherwise("valid"))
+    return accidents.join(last, ["facility_id", "accident_date"]).select(
+        "accident_id", "facility_id", "accident_date", "verdict_date", "passed", "valid_until",
+        F.datediff("accident_date", "verdict_date").alias("days_since_verdict"), status.alias("status"))

@@ -65,6 +65,9 @@ FEEDS = {
     ]),
 }
 
+# Pages of full scans look like those of single pulls.
+FEEDS["scan_pages"] = FEEDS["feed_pages"]
+
 # Item tags of one manager-feed XML page, and the columns they become.
 MANAGER_TAGS = [
     ("csSeq", "manager_id"),

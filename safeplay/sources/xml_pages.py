@@ -17,9 +17,11 @@ from safeplay.schemas import MANAGER_TAGS
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
 
 
-def page_schema(item_tags) -> T.StructType:
-    """Schema of a <response><body><items><item>…</item></items>… document."""
-    item = T.StructType([T.StructField(tag, T.StringType(), True) for tag in item_tags])
+def page_schema(item_tags, repeated: bool = False) -> T.StructType:
+    """Schema of a <response><body><items><item>…</item></items>… document;
+    ``repeated`` keeps all texts of a tag that an item repeats."""
+    text = T.ArrayType(T.StringType()) if repeated else T.StringType()
+    item = T.StructType([T.StructField(tag, text, True) for tag in item_tags])
     return T.StructType([
         T.StructField("body", T.StructType([
             T.StructField("items", T.StructType([T.StructField("item", T.ArrayType(item), True)]), True),
@@ -31,10 +33,10 @@ def page_schema(item_tags) -> T.StructType:
     ])
 
 
-def parse_bodies(pages: DataFrame, item_tags, root: str = "response") -> DataFrame:
+def parse_bodies(pages: DataFrame, item_tags, root: str = "response", repeated: bool = False) -> DataFrame:
     """Add ``doc`` (the parsed page) and ``usable``: status 200, a complete
     document ending with the closing root tag, and a stated totalCount."""
-    parsed = pages.withColumn("doc", F.from_xml("body", page_schema(item_tags), XML_OPTIONS))
+    parsed = pages.withColumn("doc", F.from_xml("body", page_schema(item_tags, repeated), XML_OPTIONS))
     # The root may be closed with a space in its tag and followed by white space and comments.
     complete = F.col("body").rlike(rf"(?s)</{root}\s*>(?:\s|<!--(?:(?!-->).)*-->)*\z") & F.col("doc._corrupt_record").isNull()
     usable = (
