@@ -158,7 +158,8 @@ class BpeCodec:
             values = pa.array(np.frombuffer(b"".join(rows), dtype=np.int32))
             return pa.ListArray.from_arrays(pa.array(ends), values, mask=texts.is_null())
 
-        return encoded(text)
+        # Else Spark would encode again inside each expression that reads the ids, such as decoding.
+        return encoded.asNondeterministic()(text)
 
     def decode(self, ids: "Column | str") -> Column:
         """The text of an ``array<int>`` column of token ids."""
