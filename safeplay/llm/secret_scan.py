@@ -3,17 +3,24 @@
 Keys and passwords are random, so they compress badly even when the compressor
 knows the code around them.  For each long string near a word such as "key" or
 "auth", the surrounding text is compressed with and without the string, primed
-with a dictionary of programming identifiers.  The added bytes per character
-are the string's novelty.  Names, paths and repeated values add little; random
-strings add close to their full entropy and are reported.
+with a dictionary of English words and programming identifiers.  The added bytes
+per character are the string's novelty.  Names and paths add little; random
+strings are reported.
+
+The codes of the compressor are fixed, so a random string adds about one byte per
+character whatever its length, its alphabet and the text around it.  Other long
+strings are left out of the surroundings, so that a secret counts each time it
+stands there.
 """
 
 import builtins
 import keyword
 import re
+import zlib
+from collections import Counter
 from functools import cache
+from pydoc_data.topics import topics
 
-import zstandard
 from pyspark.sql import Column
 
 from safeplay.llm.spans import Span, span_column, without_overlaps
@@ -25,27 +32,36 @@ _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+# "=" only pads the end, so that a name and the value assigned to it are two strings.
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}|[A-Za-z0-9+/_-]{15}=|[A-Za-z0-9+/_-]{14}==")
 _SENSITIVE = re.compile(r"(?ai:auth|bearer|cred|key|pass|private|pwd|secret|signature|token)")
-_NEAR, _SURROUNDINGS = 40, 300
-# Bytes added per character: 1 for short random strings, 0.3 to 0.8 for names made of known words.
-NOVELTY = 0.97
+_NEAR, _SURROUNDINGS, _PIECE = 40, 300, 500
+# Bytes added per character: about 1 for random strings, 0.3 to 0.75 for most names made of known words.
+NOVELTY = 0.8
 
 
 @cache
-def _primed() -> zstandard.ZstdCompressor:
-    """A compressor, one per Python worker, primed with the identifiers of the Python language and common words of configuration files."""
-    words = [*dir(builtins), *keyword.kwlist, *dir(str), *dir(dict), *_NAMES, "authorization", "certificate",
-             "client_id", "connection_string", "credentials", "environment", "/usr/share/doc/", "/home/user/projects/",
-             "private_key", "public_key", "username"]
-    content = zstandard.ZstdCompressionDict(" = ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=6, dict_data=content, write_content_size=False)
+def _primed():
+    """A compressor, one per Python worker, primed with the words of the Python manual, common ones last, and common words of configuration files."""
+    manual = Counter(w for page in topics.values() for w in re.findall("[a-z]{4,}", page.lower()))
+    words = [*dir(builtins), *keyword.kwlist, *dir(str), *dir(dict), *sorted(manual, key=lambda w: (manual[w], w)),
+             *_NAMES, "authorization", "certificate", "client_id", "connection_string", "credentials", "environment",
+             "/usr/share/doc/", "/home/user/projects/", "private_key", "public_key", "username"]
+    return zlib.compressobj(9, zlib.DEFLATED, -15, 9, zlib.Z_FIXED, " ".join(words).lower().encode()[-32_000:])
 
 
 def novelty(before: str, candidate: str, after: str) -> float:
-    """Compressed bytes that ``candidate`` adds to its surroundings, per character."""
-    size = lambda s: len(_primed().compress(s.encode()))
-    return (size(before + after + candidate) - size(before + after)) / len(candidate)
+    """Compressed bytes that ``candidate`` adds to its surroundings, per character; case does not count.
+
+    Long strings are measured in pieces, as chance repeats grow with the length.
+    """
+    def size(s: str) -> int:
+        compressor = _primed().copy()
+        return len(compressor.compress(s.lower().encode())) + len(compressor.flush())
+
+    alone = size(before + after)
+    pieces = (candidate[k:k + _PIECE] for k in range(0, len(candidate), _PIECE))
+    return sum(size(before + after + piece) - alone for piece in pieces) / len(candidate)
 
 
 def known_secrets(text: str) -> list[Span]:
@@ -61,15 +77,18 @@ def known_secrets(text: str) -> list[Span]:
 
 def find_secrets(text: str) -> list[Span]:
     """All secrets of a text by start, then kind; novel strings are of kind "novel"
-    and never overlap a known form."""
-    known, novel = known_secrets(text), []
+    and never overlap a known form.  A string that closely follows a novel one, as in
+    a list or a key of several lines, needs no sensitive word of its own."""
+    known, novel, plain, reach = known_secrets(text), [], None, -1
     for m in _CANDIDATE.finditer(text):
-        s, start, end = m[0], *m.span()
-        if s.isalpha() or not (any(map(str.isdigit, s)) and any(map(str.isalpha, s))):
+        start, end = m.span()
+        if not (any(map(str.isdigit, m[0])) and any(map(str.isalpha, m[0]))):
             continue
-        if _SENSITIVE.search(text, max(0, start - _NEAR), start):
-            if novelty(text[max(0, start - _SURROUNDINGS):start], s, text[end:end + _SURROUNDINGS]) >= NOVELTY:
+        if start <= reach or _SENSITIVE.search(text, max(0, start - _NEAR), start):
+            plain = plain or _CANDIDATE.sub(lambda other: " " * len(other[0]), text)
+            if novelty(plain[max(0, start - _SURROUNDINGS):start], m[0], plain[end:end + _SURROUNDINGS]) >= NOVELTY:
                 novel.append(("novel", start, end))
+                reach = end + _NEAR
     order = (*KNOWN_KINDS, "novel")
     return sorted(known + without_overlaps(novel, known), key=lambda s: (s[1], order.index(s[0])))
 
