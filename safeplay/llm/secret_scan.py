@@ -82,8 +82,6 @@ def find_secrets(text: str) -> list[Span]:
     known, novel, plain, reach = known_secrets(text), [], None, -1
     for m in _CANDIDATE.finditer(text):
         start, end = m.span()
-        if not (any(map(str.isdigit, m[0])) and any(map(str.isalpha, m[0]))):
-            continue
         if start <= reach or _SENSITIVE.search(text, max(0, start - _NEAR), start):
             plain = plain or _CANDIDATE.sub(lambda other: " " * len(other[0]), text)
             if novelty(plain[max(0, start - _SURROUNDINGS):start], m[0], plain[end:end + _SURROUNDINGS]) >= NOVELTY:
