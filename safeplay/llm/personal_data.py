@@ -205,12 +205,15 @@ def personal_data(text: "Column | str") -> Column:
 
 
 def redacted(text: "Column | str", spans: "Column | str") -> Column:
-    """``text`` with each span replaced by its kind in angle brackets; of overlapping spans the first one counts."""
+    """``text`` with each span replaced by its kind in angle brackets.
+
+    Overlapping spans are replaced as one, by the kind of the first; of those that start together the longest counts.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], (-s["end"]).alias("minus_end"), s["kind"])))
     start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
-    step = lambda a, s: F.when(s["start"] < a["at"], a).otherwise(F.struct(
-        F.concat(a["done"], F.substr(text, (a["at"] + 1).cast("int"), (s["start"] - a["at"]).cast("int")),
-                 F.lit("<"), s["kind"], F.lit(">")).alias("done"), s["end"].alias("at")))
+    step = lambda a, s: F.when(s["start"] < a["at"], F.struct(a["done"], F.greatest(a["at"], -s["minus_end"]).alias("at"))).otherwise(
+        F.struct(F.concat(a["done"], F.substr(text, (a["at"] + 1).cast("int"), (s["start"] - a["at"]).cast("int")),
+                          F.lit("<"), s["kind"], F.lit(">")).alias("done"), (-s["minus_end"]).alias("at")))
     return F.when(F.size(spans) <= 0, text).otherwise(F.aggregate(
         ordered, start, step, lambda a: F.concat(a["done"], F.substr(text, (a["at"] + 1).cast("int")))))
