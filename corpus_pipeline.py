@@ -20,10 +20,19 @@ from safeplay.llm.toxicity import fit_toxicity
 from safeplay.session import stored
 
 
+ROW = "corpus_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, as ids may repeat or be null.  It is stored,
+    since Spark could number the rows differently each time it reads them."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered_documents")
+
+
 def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    """``docs`` less the ids in ``removed``, which is stored first: Spark then knows its
+    """Numbered ``docs`` less the rows in ``removed``, which is stored first: Spark then knows its
     size, and need not shuffle the texts where few documents go."""
-    return docs.join(stored(removed.select("doc_id"), "removed_documents"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(stored(removed.select(ROW), "removed_documents"), ROW, "left_anti").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,13 +42,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    """Keeps one document of each group of near-duplicates: the one with the smallest id, null last."""
+    docs = _numbered(docs)
+    groups = stored(near_duplicates(docs, id=ROW).select(ROW, "component_id").join(docs.select(ROW, "doc_id"), ROW),
+                    "document_groups")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first"))
+    return _without(docs, groups.join(first.select(f"first.{ROW}"), ROW, "left_anti"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents of which a twentieth or more repeats passages of the benchmark in ``sf_dir``."""
-    return _without(docs, contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).where("contaminated"))
+    docs = _numbered(docs)
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return _without(docs, contamination(docs, benchmark, id=ROW).where("contaminated"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
