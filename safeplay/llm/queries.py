@@ -16,6 +16,7 @@ from safeplay.llm.decontamination import contamination
 from safeplay.llm.license_scan import license_notices
 from safeplay.llm.near_duplicates import near_duplicates
 from safeplay.llm.personal_data import KINDS, personal_data
+from safeplay.llm.quality_rules import POLICIES, passes, rule_ledger
 from safeplay.llm.secret_scan import secrets
 from safeplay.llm.spans import listed, of_kind
 from safeplay.llm.token_counts import TokenCounter
@@ -104,3 +105,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's number of near-duplicates and the group that links form."""
     return vector_duplicates(_table(spark, folder, "embeddings"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measurements of each document, the rules it fails and whether the current policy keeps it."""
+    return (rule_ledger(_table(spark, folder, "documents"))
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                    (~passes(POLICIES[1])).alias("base_failed"), passes(POLICIES[max(POLICIES)]).alias("kept"), "failures"))
