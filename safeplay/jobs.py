@@ -24,6 +24,7 @@ from safeplay.plans import (
     quality,
     refresh,
     regions,
+    release,
     scans,
     tables,
 )
@@ -31,6 +32,7 @@ from safeplay.schemas import FACILITY_TABLE
 from safeplay.session import run_folder, stored
 from safeplay.sinks import files
 from safeplay.sinks.files import write_parquet
+from safeplay.sinks.releases import Releases
 from safeplay.sources.feeds import stream_source_path
 from safeplay.streaming import accidents as stream_accidents
 from safeplay.streaming import ingest as stream_ingest
@@ -509,6 +511,13 @@ def facility_scan_changes(spark: SparkSession, folder: str) -> DataFrame:
     return scans.facility_scan_changes(Register(spark, folder).feed("scan_pages"))
 
 
+def standing_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the tables of each day's full scans into one standing place, and report what stands there after each day."""
+    r = Register(spark, folder)
+    place = Releases(spark, run_folder(spark, "standing_release"))
+    return release.publish_scans(r.feed("scan_pages"), r.location_rows, place)
+
+
 # --- checks, publishing and exports ---------------------------------------
 
 

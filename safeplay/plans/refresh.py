@@ -1,25 +1,24 @@
 """The daily full reload: stage, build, check and publish the eight tables.
 
 The run is a sequence of stages, each writing Parquet under one run folder
-and then a small completion marker.  A restarted run skips every stage whose
-marker exists, so staged feed pages are never fetched or parsed again and a
-stage interrupted mid-write is simply rewritten in full.  All tables are
+and then a small completion marker with a fingerprint of the feeds.  A
+restarted run skips every stage that was completed from the same feeds, so
+staged pages are never fetched or parsed again, while a stage interrupted
+mid-write, or made from other feeds, is rewritten in full.  All tables are
 built and checked before any is published; publishing writes the clean rows
 of every table and only then the release marker, so readers never see a
 partial release.  Withheld rows go to a quarantine folder with the rule they
 broke.
 """
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from safeplay.plans import cleaning, regions, tables
 from safeplay.plans.managers import feed_completeness
 from safeplay.plans.quality import flag_violations
 from safeplay.schemas import CONTRACTS
-from safeplay.sinks.files import write_csv, write_json_lines, write_parquet
+from safeplay.sinks.files import read_if_any, write_csv, write_json_lines, write_parquet
 
 TABLE_KEYS = {
     "facility_table": "facility_id",
@@ -32,6 +31,9 @@ TABLE_KEYS = {
     "place_types": "place_code",
 }
 
+INPUTS = ["facility_items", "location_rows", "inspection_items", "equipment_items", "accident_items", "feed_pages",
+          "code_items"]
+
 REPORT_COLUMNS = ["table_name", "row_count", "withheld_rows", "published_rows", "status"]
 
 def export_order(name: str) -> list:
@@ -54,27 +56,41 @@ class StoppedForTest(RuntimeError):
     """Raised by ``daily_refresh(stop_before=...)`` to simulate a stop."""
 
 
-def _done(spark: SparkSession, path: str) -> bool:
-    try:
-        return spark.read.parquet(path + "/_done").count() == 1
-    except Exception:
-        return False
+def fingerprint(df: DataFrame) -> str:
+    """A value that changes with the rows of a table, but not with their order or their files."""
+    row = F.xxhash64(*df.columns)
+    sums = df.agg(F.count("*"), F.sum(row.cast("decimal(20,0)")), F.bit_xor(row)).first()
+    return "-".join(str(v or 0) for v in sums)
+
+
+def _done(spark: SparkSession, path: str, feeds: str) -> bool:
+    marker = read_if_any(spark, path + "/_done")
+    return marker is not None and [r.feeds for r in marker.collect()] == [feeds]
 
 
-def _mark(spark: SparkSession, path: str) -> None:
-    spark.range(1).write.mode("overwrite").parquet(path + "/_done")
+def _mark(spark: SparkSession, path: str, feeds: str) -> None:
+    spark.createDataFrame([(feeds,)], "feeds string").write.mode("overwrite").parquet(path + "/_done")
 
 
-def _stage(spark, root, name, build, stop_before=None):
-    """Run ``build(path)`` unless stage ``name`` already completed in this run."""
+def _stage(spark, root, name, feeds, build, stop_before=None):
+    """Run ``build(path)`` unless stage ``name`` already completed in this run folder from the same feeds."""
     path = f"{root}/{name}"
-    if _done(spark, path):
-        return path, False
+    if _done(spark, path, feeds):
+        return path
     if stop_before == name:
         raise StoppedForTest(name)
+    # While the stage is rewritten it belongs to no feeds.
+    _mark(spark, path, "")
     build(path)
-    _mark(spark, path)
-    return path, True
+    _mark(spark, path, feeds)
+    return path
+
+
+def checked_write(df: DataFrame, path: str) -> tuple[int, int]:
+    """Writes a table flagged with ``broken_rule`` and returns its rows and its withheld rows, counted on the way."""
+    counts = Observation()
+    write_parquet(df.observe(counts, F.count(F.lit(1)).alias("rows"), F.count("broken_rule").alias("withheld")), path)
+    return counts.get["rows"], counts.get["withheld"]
 
 
 def stage_feeds(register, path: str) -> None:
@@ -104,7 +120,8 @@ def daily_refresh(register, root: str, stop_before: str = None,
     order; tables named in ``single_file_tables`` also get one sorted file.
     """
     spark = register.spark
-    staged, _ = _stage(spark, root, "staged", lambda path: stage_feeds(register, path), stop_before)
+    feeds = " ".join(fingerprint(register.feed(name)) for name in INPUTS)
+    staged = _stage(spark, root, "staged", feeds, lambda path: stage_feeds(register, path), stop_before)
 
     def build_tables(path):
         ce = spark.read.parquet(f"{staged}/clean_equipment")
@@ -122,15 +139,17 @@ def daily_refresh(register, root: str, stop_before: str = None,
         for name, df in built.items():
             write_parquet(df, f"{path}/{name}")
 
-    built_path, _ = _stage(spark, root, "built", build_tables, stop_before)
-
+    built_path = _stage(spark, root, "built", feeds, build_tables, stop_before)
 
     def check_tables(path):
+        counts = []
         for name in TABLE_KEYS:
             flagged = flag_violations(spark.read.parquet(f"{built_path}/{name}"), CONTRACTS[name])
-            write_parquet(flagged, f"{path}/{name}")
+            counts.append((name, *checked_write(flagged, f"{path}/{name}")))
+        write_parquet(spark.createDataFrame(counts, "table_name string, row_count bigint, withheld_rows bigint"),
+                      f"{path}/_counts")
 
-    checked, _ = _stage(spark, root, "checked", check_tables, stop_before)
+    checked = _stage(spark, root, "checked", feeds, check_tables, stop_before)
 
     incomplete = (spark.read.parquet(f"{staged}/completeness").where(~F.col("complete")).limit(1).count() > 0)
 
@@ -157,20 +176,11 @@ def daily_refresh(register, root: str, stop_before: str = None,
         write_json_lines(regions.profile_json(spark.read.parquet(f"{path}/parquet/region_profile")),
                          f"{path}/json/profile_json", "region")
 
-    published, _ = _stage(spark, root, "published", publish, stop_before)
-
-    rows = []
-    for name in TABLE_KEYS:
-        flagged = spark.read.parquet(f"{checked}/{name}")
-        skipped = name == "manager_table" and incomplete
-        counts = flagged.agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.count(F.col("broken_rule")).alias("withheld_rows"))
-        rows.append(counts.select(
-            F.lit(name).alias("table_name"), "row_count", "withheld_rows",
-            (F.lit(0).cast("bigint") if skipped else (F.col("row_count") - F.col("withheld_rows")))
-            .alias("published_rows"),
-            F.lit("incomplete" if skipped else "published").alias("status")))
-    report = reduce(DataFrame.unionByName, rows)
+    _stage(spark, root, "published", feeds, publish, stop_before)
+
+    kept = (F.col("table_name") == "manager_table") & F.lit(incomplete)
+    report = spark.read.parquet(f"{checked}/_counts").withColumns({
+        "published_rows": F.when(kept, 0).otherwise(F.col("row_count") - F.col("withheld_rows")).cast("bigint"),
+        "status": F.when(kept, "incomplete").otherwise("published")})
     write_parquet(report, f"{root}/report")
     return spark.read.parquet(f"{root}/report").select(*REPORT_COLUMNS)

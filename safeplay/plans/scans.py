@@ -10,37 +10,52 @@ from pyspark.sql import functions as F
 from safeplay.functions import is_id, to_id
 from safeplay.operators.dedup import first_per_key
 from safeplay.plans.managers import feed_completeness
-from safeplay.schemas import FACILITY_FIELDS
+from safeplay.schemas import FACILITY_FIELDS, MANAGER_TAGS
 from safeplay.session import stored
 from safeplay.sources.xml_pages import parse_bodies
 
-# Item tags of all feeds.
-ITEM_TAGS = [
-    "caCdate", "caCuser", "caInstCode", "caInstNo", "caSeq",
-    "cahAction", "cahContent", "cahDate", "cahSeq",
-    "ciCode1", "ciCode2", "ciInstall", "ciName", "ciSeq",
-    "code", "code1", "code2", "code5", "code16", "code22", "codeNm",
-    "csEnd", "csSeq", "csStart",
-    "ctmNotiDate", "ctmPass", "ctmRequNo", "ctmReviewAt", "ctmTestDate", "ctmValidDate",
-    "name4", "name5", "name6", "name15", "name17", "name21",
-]
-# The tag that fills each facility field.
-FACILITY_TAGS = {
-    "code1": "ciCode1", "code2": "ciCode2", "name": "ciName", "ownership": "name4", "setting": "name21",
-    "place_code": "code1", "mandate": "name15", "operation_code": "code2",
+# The tag that fills each column of a feed's items.
+ITEM_COLUMNS = {
+    "facilities": {"facility_id": "ciSeq", "code1": "ciCode1", "code2": "ciCode2", "name": "ciName", "ownership": "name4",
+                   "setting": "name21", "place_code": "code1", "mandate": "name15", "operation_code": "code2"},
+    "equipment": {"equipment_id": "caSeq", "facility_id": "ciSeq", "asset_no": "caInstNo", "checked_by": "caCuser",
+                  "checked_on": "caCdate", "type_code": "code5", "type_name": "name5", "install_test_no": "caInstCode"},
+    "inspections": {"request_no": "ctmRequNo", "facility_id": "ciSeq", "test_type": "name6", "installed_on": "ciInstall",
+                    "valid_until": "ctmValidDate", "passed": "ctmPass", "tested_on": "ctmTestDate", "agency_code": "code16",
+                    "verdict_date": "ctmNotiDate", "review_flag": "ctmReviewAt"},
+    "accidents": {"accident_id": "cahSeq", "accident_date": "cahDate", "description": "cahContent",
+                  "action_taken": "cahAction", "cause_code": "code22", "code1": "ciCode1", "code2": "ciCode2"},
+    "managers": {column: tag for tag, column in MANAGER_TAGS},
+    "causes": {"code": "code", "code_name": "codeNm"},
+    "operations": {"code": "code", "code_name": "codeNm"},
+    "places": {"code": "code", "code_name": "codeNm"},
 }
 
 
-def scan_items(pages: DataFrame, completeness: DataFrame) -> DataFrame:
+def tag_names(pages: DataFrame) -> list[str]:
+    """Every tag name that occurs in the pages.  Each task reports distinct names only, and a
+    service has a few dozen, whatever the number of pages."""
+    names = F.array_distinct(F.regexp_extract_all("body", F.lit(r"<([^\s/>!?]+)"), F.lit(1)))
+    return sorted(r.tag for r in pages.where("http_status = 200").select(F.explode(names).alias("tag")).distinct().collect())
+
+
+def scan_items(pages: DataFrame, completeness: DataFrame, tags: list[str]) -> DataFrame:
     """One row per item of the scans that ``completeness`` calls complete;
     ``item`` holds each tag's texts in document order (null if absent)."""
-    parsed = parse_bodies(pages, ITEM_TAGS, repeated=True).where("usable").select(
+    parsed = parse_bodies(pages, tags, repeated=True).where("usable").select(
         "feed", "pull_id", "page_no", "fetched_at", F.col("doc.body.items.item").alias("items"))
     used = first_per_key(parsed, ["feed", "pull_id", "page_no"], [F.col("fetched_at").desc()])
     return (used.join(completeness.where("complete"), ["feed", "pull_id"], "left_semi")
             .select("feed", "pull_id", "page_no", F.posexplode("items").alias("item_pos", "item")))
 
 
+def feed_items(pages: DataFrame, completeness: DataFrame, feed: str) -> DataFrame:
+    """Items of one feed's complete scans in the columns of that feed."""
+    columns = ITEM_COLUMNS[feed]
+    items = scan_items(pages.where(F.col("feed") == feed), completeness, list(columns.values()))
+    return items.select("pull_id", "page_no", "item_pos", *(_text(tag).alias(column) for column, tag in columns.items()))
+
+
 def _text(tag: str) -> F.Column:
     """The first text of a tag: '' if the tag is empty, null if it is absent."""
     texts = F.col("item")[tag]
@@ -51,8 +66,9 @@ def scanned_fields(pages: DataFrame) -> DataFrame:
     """One row per item and tag of all complete scans, written once so that
     later steps read no page again.  The report of all scans, incomplete ones
     included, is stored beside it."""
-    items = scan_items(pages, stored(feed_completeness(pages), "scan_reports"))
-    fields = F.array(*(F.struct(F.lit(tag).alias("field"), _text(tag).alias("value")) for tag in ITEM_TAGS))
+    tags = tag_names(pages)
+    items = scan_items(pages, stored(feed_completeness(pages), "scan_reports"), tags)
+    fields = F.array(*(F.struct(F.lit(tag).alias("field"), _text(tag).alias("value")) for tag in tags))
     return stored(items.select("feed", "pull_id", "page_no", "item_pos", F.inline(fields))
                   .where("value is not null"), "scanned_fields")
 
@@ -67,10 +83,8 @@ def facility_scan_changes(pages: DataFrame) -> DataFrame:
     # One row per day, numbered in one task.
     runs = stored(days.groupBy("run_date").agg(F.bool_and("complete").alias("counts")).where("counts")
                   .select("run_date", F.row_number().over(Window.orderBy("run_date")).alias("run")), "scan_runs")
-    items = scan_items(pages, completeness).select(
-        "pull_id", "page_no", "item_pos", _text("ciSeq").alias("serial"),
-        *(_text(tag).alias(column) for column, tag in FACILITY_TAGS.items()))
-    listed = (items.where(is_id(F.col("serial"))).withColumn("facility_id", to_id(F.col("serial")))
+    items = feed_items(pages, completeness, "facilities")
+    listed = (items.where(is_id(F.col("facility_id"))).withColumn("facility_id", to_id(F.col("facility_id")))
               .join(days.select("pull_id", "run_date"), "pull_id").join(runs, "run_date"))
     listed = stored(first_per_key(listed, ["run", "facility_id"], ["pull_id", "page_no", "item_pos"])
                     .select("run", "facility_id", F.struct(*FACILITY_FIELDS).alias("fields")), "scan_facilities")

@@ -5,6 +5,7 @@ no trimming of leading or trailing spaces, multi-line values allowed), so
 text with quotes, commas, line breaks and outer spaces survives a round trip.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,16 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def read_if_any(spark: SparkSession, path: str) -> "DataFrame | None":
+    """The Parquet table at ``path``, or None if there is nothing; any other read error stops the caller."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False, sort_by=None, header: bool = True) -> None:
     """Write header CSV, replacing earlier output in full.
 

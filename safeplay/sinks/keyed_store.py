@@ -9,11 +9,11 @@ before is skipped, and readers only ever see committed snapshots.
 under an ordering, so late or repeated rows never replace a newer result.
 """
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safeplay.operators.dedup import first_per_key
+from safeplay.sinks.files import read_if_any
 
 
 class VersionedTable:
@@ -22,13 +22,8 @@ class VersionedTable:
         self.path = path.rstrip("/")
 
     def _commits(self):
-        """The commit list, or None for a new table; any other read error stops the caller."""
-        try:
-            return self.spark.read.parquet(f"{self.path}/_commits")
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
+        """The commit list, or None for a new table."""
+        return read_if_any(self.spark, f"{self.path}/_commits")
 
     def latest_version(self):
         commits = self._commits()
