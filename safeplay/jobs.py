@@ -17,6 +17,7 @@ from safeplay.plans import (
     accidents,
     cleaning,
     equipment,
+    exports,
     history,
     inspections,
     managers,
@@ -560,6 +561,21 @@ def refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.daily_refresh(r, root)
 
 
+def inspection_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the clean inspection verdicts newest first and read the export back with its line numbers."""
+    place = Releases(spark, run_folder(spark, "inspection_export"))
+    exports.export_inspections(Register(spark, folder).clean_inspections.select(*exports.INSPECTION_COLUMNS), place)
+    return exports.exported_inspections(place)
+
+
+def location_lookup_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the location lookup file from geocoder answers and read it back."""
+    r = Register(spark, folder)
+    place = Releases(spark, run_folder(spark, "location_lookup"))
+    exports.refresh_location_lookup(r.location_rows, r.geo_hits, place)
+    return exports.location_lookup(place)
+
+
 def json_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the accident table as JSON Lines and return (accident_id, line)."""
     table = Register(spark, folder).accident_table

@@ -1,20 +1,20 @@
 """Gapless row numbers over a whole table, without a task that sees all rows."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from safeplay.session import stored
 
 
-def continued(df: DataFrame, part: str, place: Column, column: str) -> DataFrame:
-    """Numbers the rows of consecutive parts from 0: ``place`` starts from 0 within each value
-    of ``part``, a column that is dropped.  Only one row per part is summed in one task, so parts
-    are meant to be files or tasks, not values of the data."""
+def continued(df: DataFrame, part: str, row: str, column: str) -> DataFrame:
+    """Numbers the rows of consecutive parts from 0 in ``column``.  ``row`` counts the rows within each value
+    of ``part``, from any start; both are dropped.  One row per part is summed in one task and sent to all,
+    so parts are meant to be files or tasks, not values of the data."""
     before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    starts = (df.groupBy(part).agg(F.count("*").alias("__rows"))
-              .select(part, F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__start")))
-    return (df.withColumn(column, place).join(F.broadcast(starts), part)
-            .withColumn(column, F.col(column) + F.col("__start")).drop(part, "__start"))
+    starts = (df.groupBy(part).agg(F.count("*").alias("__rows"), F.min(row).alias("__first"))
+              .select(part, (F.coalesce(F.sum("__rows").over(before), F.lit(0)) - F.col("__first")).alias("__shift")))
+    return (df.join(F.broadcast(starts), part).withColumn(column, F.col(row) + F.col("__shift"))
+            .drop(part, row, "__shift"))
 
 
 def numbered(df: DataFrame, order, column: str) -> DataFrame:
@@ -30,4 +30,4 @@ def numbered(df: DataFrame, order, column: str) -> DataFrame:
                 # The upper bits are the task's number, the lower 33 the row's place in the task.
                 .withColumn("__row", F.monotonically_increasing_id()))
     in_order = stored(in_order, "numbered_rows").withColumn("__part", F.shiftright("__row", 33))
-    return continued(in_order, "__part", F.col("__row").bitwiseAND((1 << 33) - 1), column).drop("__row")
+    return continued(in_order, "__part", "__row", column)

@@ -30,6 +30,9 @@ class Version(NamedTuple):
     withheld_rows: int
     published_on: "date | None" = None
 
+    def columns(self) -> T.StructType:
+        return T.StructType.fromJson(json.loads(self.schema))
+
 
 _MANIFEST = "release bigint, run_date date, input string, table_name string, folder string, schema string, " \
             "row_count bigint, withheld_rows bigint, published_on date"
@@ -63,8 +66,7 @@ class Releases:
 
     def rows(self, version: Version, withheld: bool = False) -> DataFrame:
         """The published rows of a version, or the withheld ones with the rule that each breaks."""
-        schema = T.StructType.fromJson(json.loads(version.schema))
-        rows = (self.spark.read.schema(schema.add("broken_rule", "string").add("withheld", "boolean"))
+        rows = (self.spark.read.schema(version.columns().add("broken_rule", "string").add("withheld", "boolean"))
                 .parquet(version.folder).where(F.col("withheld") == withheld).drop("withheld"))
         return rows if withheld else rows.drop("broken_rule")
 
@@ -78,6 +80,12 @@ class Releases:
         found = counts.get
         return Version(folder, flagged.drop("broken_rule").schema.json(), found["rows"] - found["withheld"], found["withheld"])
 
+    def write_files(self, name: str, df: DataFrame, format: str, **options: str) -> Version:
+        """Stores an export in another file format, to be published and read by its folder."""
+        counts, folder = Observation(), f"{self.path}/{name}/{uuid.uuid4().hex}"
+        df.observe(counts, F.count(F.lit(1)).alias("rows")).write.format(format).options(**options).save(folder)
+        return Version(folder, df.schema.json(), counts.get["rows"], 0)
+
     def publish(self, written: dict[str, Version], run_date: date, input: str = "") -> None:
         """Makes ``written`` the current versions of their tables, all at once; other tables keep theirs."""
         latest = self._latest()
