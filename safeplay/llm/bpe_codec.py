@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from safeplay.llm.vocabulary import PRETOKENS, ByteVocabulary, cut_texts, is_word
+from safeplay.llm.vocabulary import PRETOKENS, ByteVocabulary, cut_texts, grouped, is_word
 
 
 class Merger:
@@ -158,7 +158,7 @@ class BpeCodec:
             values = pa.array(np.frombuffer(b"".join(rows), dtype=np.int32))
             return pa.ListArray.from_arrays(pa.array(ends), values, mask=texts.is_null())
 
-        # Else Spark would encode again inside each expression that reads the ids, such as decoding.
+        # Else Spark would encode again inside each expression that reads the ids.
         return encoded.asNondeterministic()(text)
 
     def decode(self, ids: "Column | str") -> Column:
@@ -172,3 +172,25 @@ class BpeCodec:
                             type=pa.string())
 
         return decoded(ids)
+
+    def round_trip(self, text: "Column | str") -> Column:
+        """``encode`` and ``decode`` in one step: ``struct<ids, decoded>``, whose fields are null for a null text.
+
+        One Python worker per task does both, a slice of the texts at a time, so
+        that it needs memory for one vocabulary and one slice beside the rows themselves.
+        """
+        shared = self._shared
+
+        @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+        def both(texts: pa.Array) -> pa.Array:
+            codec, done = _codec(shared), []
+            for some in grouped(texts.to_pylist()):
+                rows = [np.frombuffer(r, dtype=np.int32) for r in codec.encode([t or "" for t in some])]
+                absent = pa.array([t is None for t in some])
+                ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows)), mask=absent)
+                decoded = pa.array((None if t is None else codec.decode(r.tolist()) for t, r in zip(some, rows)), pa.string())
+                done.append(pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"]))
+            return pa.concat_arrays(done)
+
+        return both.asNondeterministic()(text)

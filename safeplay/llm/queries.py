@@ -47,8 +47,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of each document with digests of its token ids and of the text decoded from them."""
     codec = BpeCodec(spark, _vocabulary_path())
     return (_table(spark, folder, "documents")
-            .select("doc_id", codec.encode(F.coalesce("text", F.lit(""))).alias("ids"))
-            .select("doc_id", "ids", codec.decode("ids").alias("decoded"))
+            .select("doc_id", codec.round_trip(F.coalesce("text", F.lit(""))).alias("both")).select("doc_id", "both.*")
             .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                     F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                     F.sha2(F.encode("decoded", "utf-8"), 256).alias("decoded_sha256")))

@@ -26,7 +26,10 @@ from pyspark.sql import functions as F
 
 #: Labelled documents that a model learns from at most.
 SAMPLE = 16_000
-# Fragments need this much evidence (log-likelihood) to count as toxic; the strongest are taken.
+#: Pieces (1 kB of codes) of the sample's ordinary texts that train their dictionary, at most.
+ORDINARY_PIECES = 20_000
+#: Fragments need this much evidence (log-likelihood) to enter the toxic dictionary, which takes
+#: this many at most, the strongest first.
 EVIDENCE, MARKS = 24.0, 4096
 TOXIC_BYTES, ORDINARY_BYTES = 8 << 10, 64 << 10
 WINDOW = 16
@@ -116,7 +119,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: s
     """Learns from the documents that ``labels`` marks 0 or 1.
 
     At most ``sample`` labels are used, chosen by a hash of their id; rows with a
-    null id or label are ignored.  With no toxic or no ordinary example every
+    null id or label are ignored.  A document with several labels, or an id with
+    several documents, counts once for each pair.  What enters the dictionaries is
+    bounded by :data:`ORDINARY_PIECES` and :data:`MARKS`, also in the order of the hash.  With no toxic or no ordinary example every
     text gets the same score, the share of toxic labels.
     """
     chosen = (labels.where(F.col(label).isin(0, 1) & F.col(id).isNotNull())
@@ -124,7 +129,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: s
               .withColumn("order", F.xxhash64("id")).orderBy("order", "id", "y").limit(sample))
     known = (docs.select(F.col(id).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
              .join(F.broadcast(chosen), "id").withColumn("half", F.pmod("order", F.lit(2)))
-             .select("id", "text", "y", "half")).persist()
+             .select("id", "order", "text", "y", "half")).persist()
     try:
         return _fit(known)
     finally:
@@ -147,11 +152,11 @@ def _fit(known: DataFrame) -> ToxicityModel:
     marked = {_code(r.fragment) for r in marks.collect()}
 
     codes, samples = Codes(), ([], [])
-    for row in known.where("half = 0").select("text", "y").orderBy("id").toLocalIterator():
+    for row in known.where("half = 0").select("text", "y", "order").orderBy("order", "y", "text").toLocalIterator():
         stream = b"".join(map(codes.__getitem__, _WORD.findall(row.text.lower())))
         if row.y:
             stream = b"".join(c for k in range(0, len(stream), 8) if (c := stream[k:k + 8]) in marked)
-        elif len(samples[0]) > 20_000:
+        elif len(samples[0]) >= ORDINARY_PIECES:
             continue
         samples[row.y].extend(stream[k:k + 1024] for k in range(0, len(stream), 1024))
     distance = Distance(_dictionary(samples[0], ORDINARY_BYTES), _dictionary(samples[1], TOXIC_BYTES))
