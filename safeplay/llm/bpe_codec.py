@@ -8,12 +8,19 @@ leaves in logarithmic time.  A long unbroken string therefore costs
 are rows of one array and advance together, one merge each per step.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from safeplay.llm.vocabulary import PRETOKENS, ByteVocabulary, cut_texts, grouped, is_word
+from safeplay.llm.vocabulary import PRETOKENS, ByteVocabulary, cut_texts, is_word
+
+# Texts that are encoded and decoded together.
+ROWS = 256
+# Pieces whose ids a worker remembers, at some 250 bytes each.
+REMEMBERED = 150_000
 
 
 class Merger:
@@ -115,7 +122,7 @@ class Codec:
         specials = self.vocabulary.specials
         return [b"".join(np.int32(specials[part]).tobytes() if special
                          else b"".join(map(self.known.__getitem__, part)) for special, part in text)
-                for text in cut_texts(texts, self.vocabulary, self.known, self._learn)]
+                for text in cut_texts(texts, self.vocabulary, self.known, self._learn, REMEMBERED)]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``; bytes that form no character become U+FFFD."""
@@ -176,21 +183,23 @@ class BpeCodec:
     def round_trip(self, text: "Column | str") -> Column:
         """``encode`` and ``decode`` in one step: ``struct<ids, decoded>``, whose fields are null for a null text.
 
-        One Python worker per task does both, a slice of the texts at a time, so
-        that it needs memory for one vocabulary and one slice beside the rows themselves.
+        One Python worker does both, some rows at a time, and forgets the pieces it
+        remembered when its task ends.  Its memory is that of one vocabulary and a few rows.
         """
         shared = self._shared
 
         @F.arrow_udf("struct<ids: array<int>, decoded: string>")
-        def both(texts: pa.Array) -> pa.Array:
-            codec, done = _codec(shared), []
-            for some in grouped(texts.to_pylist()):
-                rows = [np.frombuffer(r, dtype=np.int32) for r in codec.encode([t or "" for t in some])]
-                absent = pa.array([t is None for t in some])
-                ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows)), mask=absent)
-                decoded = pa.array((None if t is None else codec.decode(r.tolist()) for t, r in zip(some, rows)), pa.string())
-                done.append(pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"]))
-            return pa.concat_arrays(done)
+        def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = Codec(shared.value)
+            for batch in batches:
+                for start in range(0, len(batch), ROWS):
+                    texts = batch[start:start + ROWS].to_pylist()
+                    rows = [np.frombuffer(r, dtype=np.int32) for r in codec.encode([t or "" for t in texts])]
+                    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+                    ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows)),
+                                                   mask=pa.array([t is None for t in texts]))
+                    decoded = pa.array((None if t is None else codec.decode(r.tolist()) for t, r in zip(texts, rows)),
+                                       pa.string())
+                    yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
         return both.asNondeterministic()(text)

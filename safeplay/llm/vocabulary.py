@@ -104,15 +104,15 @@ def is_word(piece: str) -> bool:
     return piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha())
 
 
-def cut_texts(texts: list[str], vocabulary: ByteVocabulary, known: dict, learn):
+def cut_texts(texts: list[str], vocabulary: ByteVocabulary, known: dict, learn, remembered: int = REMEMBERED_PIECES):
     """Cuts each text into (is special, special string or list of pieces).
 
     Pieces that ``known`` lacks are first handed to ``learn``, many at a time,
     which must add them.  ``known`` stays bounded by what one slice of texts
-    adds to :data:`REMEMBERED_PIECES`.
+    adds to ``remembered`` pieces.
     """
     for group in grouped(texts):
-        if len(known) > REMEMBERED_PIECES:
+        if len(known) > remembered:
             known.clear()
         cut = [[(special, part if special else pieces(part)) for special, part in vocabulary.sections(text)]
                for text in group]

@@ -60,6 +60,6 @@ def test_a_table_without_sizes_can_be_redacted(spark):
 def test_round_trip_equals_encoding_and_decoding(spark, monkeypatch):
     codec = BpeCodec(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rng = random.Random(9)
-    docs = documents(spark, enumerate([None, "", "é <|endoftext|>\n", prose(rng, 200_000), None, "x", prose(rng, 5)])).coalesce(1)
+    docs = documents(spark, enumerate([None, "", "é <|endoftext|>\n", prose(rng, 200_000), None, "x", *map(str, range(600))])).coalesce(1)
     rows = docs.select("text", codec.encode("text").alias("ids"), codec.round_trip("text").alias("both")).collect()
-    assert len(rows) == 7 and all(r.both.ids == r.ids and r.both.decoded == r.text for r in rows)
+    assert len(rows) == 606 and all(r.both.ids == r.ids and r.both.decoded == r.text for r in rows)
