@@ -14,7 +14,10 @@ writes from number formats and cue words; no document is used.
 
 import random
 import re
+from collections import deque
+from collections.abc import Callable, Iterator
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column
@@ -67,62 +70,110 @@ def strict_spans(text: str) -> list[Span]:
 
 
 # A stretch for the field: neighbouring pieces that hold a digit or "@".
-_STRETCH = re.compile(r"[^\s@0-9]*[@0-9]\S*(?:\x20[^\s@0-9]{0,3}[@0-9]\S*)*")
+_STRETCH = re.compile(r"(?<!\S)[^\s@0-9]*+[@0-9]\S*(?:\x20[^\s@0-9]{0,3}[@0-9]\S*)*")
 _TOKEN = re.compile(r"[A-Za-z]+|[0-9]+|[^A-Za-z0-9\s]")
+_MARKS = "-.() +@/:"
+_ADDRESS = re.compile(r"[\w.%+-]+@[\w-]+(\.[\w-]+)+")
+_FOUR_BYTES = re.compile(r"(?:(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])(?:\.(?!\Z)|\Z)){4}")
+_DOUBLED = {str(d): d * 2 - 9 * (d > 4) for d in range(10)}
 _CUES = {"email": ("mail", "contact", "write"), "ip": ("ip", "host", "server"),
          "card": ("card", "visa", "paid"), "phone": ("phone", "call", "tel", "fax")}
 
 
-def _features(kind: str, s: str, cue: str) -> list[str]:
-    """Whole-span features of ``s`` as an entity of ``kind``."""
-    digits = _digits(s)
-    shape = re.sub("[0-9]+", "9", re.sub("[A-Za-z]+", "a", s))
-    dashes = re.sub("[^-.() +@/:]", "", shape)
-    out = ["bias", f"digits {min(len(digits), 20)}", f"marks {dashes[:6]}", f"cue {any(c in cue for c in _CUES[kind])}"]
-    out += ["luhn"] * (len(digits) > 12 and passes_luhn(digits)) + ["letters"] * (digits != re.sub("[^A-Za-z0-9]", "", s))
-    out += ["address"] * bool(re.fullmatch(r"[\w.%+-]+@[\w-]+(\.[\w-]+)+", s)) + [f"ends {s[-1].isalnum()}"]
-    out += [f"starts {s[0].isalnum() or s[0] in '+('}"]
-    parts = s.split(".")
-    out += ["four bytes"] * (len(parts) == 4 and all(p.isdigit() and len(p) < 4 and int(p) < 256 for p in parts))
-    return [f"{kind} {f}" for f in out]
+class Traits(NamedTuple):
+    """What the field sees of a candidate span."""
+
+    digits: int  # at most 20
+    marks: str  # the first six
+    luhn: bool
+    letters: bool
+    address: bool
+    four_bytes: bool
+    starts: bool
+    ends: bool
+    cued: tuple[bool, ...]  # for each kind, whether a cue word stands before the stretch
+
+    def features(self, kind: str) -> list[str]:
+        """Whole-span features of an entity of ``kind``."""
+        out = ["bias", f"digits {self.digits}", f"marks {self.marks}", f"cue {self.cued[KINDS.index(kind)]}"]
+        out += ["luhn"] * self.luhn + ["letters"] * self.letters + ["address"] * self.address
+        out += [f"ends {self.ends}", f"starts {self.starts}"] + ["four bytes"] * self.four_bytes
+        return [f"{kind} {f}" for f in out]
+
+
+def spans_by_end(stretch: str, cue: str) -> Iterator[tuple[int, list[tuple[int, int, Traits]]]]:
+    """For each token of a stretch its end, and the candidate spans that end there, latest start first,
+    as (number of the first token, start, traits).  None begins or ends inside a word or number.
+
+    Running totals give the traits of a span by subtraction, so only the starts of the last
+    :data:`MAX_TOKENS` tokens are held, however long the stretch."""
+    cued = tuple(any(c in cue for c in _CUES[kind]) for kind in KINDS)
+    marks = re.sub("[^-.() +@/:]+", "", stretch)
+    starts, last_end = deque(), 0
+    digits = letters = ats = n_marks = 0
+    checksums = [0, 0]  # of all digits so far, those at even or at odd places doubled
+    for n, m in enumerate(_TOKEN.finditer(stretch)):
+        (start, end), first = m.span(), stretch[m.start()]
+        n_marks += start - last_end  # a single space, or nothing
+        if not (start and first.isalnum() and stretch[start - 1].isalnum()):
+            starts.appendleft((n, start, first.isalnum() or first in "+(", digits, letters, ats, n_marks, *checksums))
+        if starts and starts[-1][0] <= n - MAX_TOKENS:
+            starts.pop()
+        if "0" <= first <= "9":
+            near, far = m[0][::2], m[0][1::2]
+            checksums[digits % 2] += sum(map(_DOUBLED.get, near)) + sum(map(int, far))
+            checksums[1 - digits % 2] += sum(map(int, near)) + sum(map(_DOUBLED.get, far))
+            digits += end - start
+        elif first.isascii() and first.isalpha():
+            letters += 1
+        else:
+            n_marks += first in _MARKS
+            ats += first == "@"
+        last_end, found, ends = end, [], stretch[end - 1].isalnum()
+        if not (ends and stretch[end:end + 1].isalnum()):
+            even = digits % 2
+            for i, begin, opens, digits_0, letters_0, ats_0, marks_0, *checksums_0 in starts:
+                count, has_at = digits - digits_0, ats > ats_0
+                if count >= 4 or has_at and "@" in stretch[begin + 1:end - 1]:
+                    seen = marks[marks_0:min(n_marks, marks_0 + 6)]
+                    found.append((i, begin, Traits(
+                        min(count, 20), seen, count > 12 and (checksums[even] - checksums_0[even]) % 10 == 0, letters > letters_0,
+                        has_at and bool(_ADDRESS.fullmatch(stretch, begin, end)),
+                        seen == "..." and bool(_FOUR_BYTES.fullmatch(stretch[begin:end])), opens, ends, cued)))
+        yield end, found
+
+
+def entities(stretch: str, cue: str, value: Callable[[Traits], tuple[float, str]]) -> list[Span]:
+    """The likeliest division of a stretch into entities and single outside tokens, as the entities in order.
+
+    ``value`` gives the score of a span's best kind, and that kind.  A division is kept as a chain of its
+    entities, and only for the last :data:`MAX_TOKENS` tokens."""
+    reached = deque([(0.0, None)], maxlen=MAX_TOKENS)
+    for n, (end, spans) in enumerate(spans_by_end(stretch, cue), 1):
+        top = reached[-1]
+        for i, start, traits in spans:
+            score, kind = value(traits)
+            if score > 0 and reached[i - n][0] + score > top[0]:
+                top = reached[i - n][0] + score, (reached[i - n][1], (kind, start, end))
+        reached.append(top)
+    found, chain = [], reached[-1][1]
+    while chain:
+        chain, entity = chain
+        found.append(entity)
+    return found[::-1]
 
 
 class Segments:
-    """All candidate spans of one stretch with their features; none begins or ends inside a word or number."""
+    """All candidate spans of a short stretch with their features, to learn from."""
 
     def __init__(self, stretch: str, cue: str):
-        self.tokens = [m.span() for m in _TOKEN.finditer(stretch)]
-        self.spans = []  # (first token, token after the last, kind, features)
-        for i, (start, _) in enumerate(self.tokens):
-            for j in range(i, min(len(self.tokens), i + MAX_TOKENS)):
-                end = self.tokens[j][1]
-                s = stretch[start:end]
-                left, right = stretch[start - 1:start] if start else "", stretch[end:end + 1]
-                cut = s[0].isalnum() and left.isalnum() or s[-1].isalnum() and right.isalnum()
-                if not cut and (sum(c.isdigit() for c in s) >= 4 or "@" in s[1:-1]):
-                    self.spans += [(i, j + 1, kind, _features(kind, s, cue)) for kind in KINDS]
-
-    def best(self, weights: dict[str, float]) -> list[tuple[int, int, str]]:
-        """The likeliest division into entities and single outside tokens."""
-        into = [[] for _ in range(len(self.tokens) + 1)]
-        for i, j, kind, features in self.spans:
-            into[j].append((sum(weights.get(f, 0.0) for f in features), i, kind))
-        score, back = [0.0], [None]
-        for j in range(1, len(into)):
-            top, i, kind = max([(score[j - 1], j - 1, ""), *((score[i] + s, i, k) for s, i, k in into[j])])
-            score.append(top)
-            back.append((i, kind))
-        found, j = [], len(into) - 1
-        while j:
-            i, kind = back[j]
-            if kind:
-                found.append((i, j, kind))
-            j = i
-        return found[::-1]
+        self.n_tokens = len(_TOKEN.findall(stretch))
+        self.spans = [(i, j, kind, traits.features(kind))  # (first token, token after the last, kind, features)
+                      for j, (_, spans) in enumerate(spans_by_end(stretch, cue), 1) for i, _, traits in spans for kind in KINDS]
 
     def expected(self, weights: dict[str, float]) -> list[float]:
         """The probability of each candidate span, by the forward and backward sums."""
-        n = len(self.tokens)
+        n = self.n_tokens
         scores = [sum(weights.get(f, 0.0) for f in features) for *_, features in self.spans]
         ahead, behind = np.full(n + 1, -np.inf), np.full(n + 1, -np.inf)
         ahead[0] = behind[n] = 0.0
@@ -181,15 +232,23 @@ def trained_weights(lines: int = 240, rounds: int = 12, seed: int = 5) -> dict[s
     return weights
 
 
-def finder(weights: dict[str, float]):
+def finder(weights: dict[str, float]) -> Callable[[str], list[Span]]:
     """A function that finds the personal data of a text: the strict forms, then what the field adds."""
 
+    known: dict[Traits, tuple[float, str]] = {}
+
+    def value(traits: Traits) -> tuple[float, str]:
+        if traits not in known:
+            if len(known) >= 20_000:
+                known.clear()
+            known[traits] = max((sum(weights.get(f, 0.0) for f in traits.features(kind)), kind) for kind in KINDS)
+        return known[traits]
+
     def find(text: str) -> list[Span]:
         strict, more = strict_spans(text), []
         for m in _STRETCH.finditer(text):
-            segments = Segments(m[0], text[max(0, m.start() - 12):m.start()].lower())
-            for i, j, kind in segments.best(weights) if segments.spans else ():
-                more.append((f"likely-{kind}", m.start() + segments.tokens[i][0], m.start() + segments.tokens[j - 1][1]))
+            cue = text[max(0, m.start() - 12):m.start()].lower()
+            more += [(f"likely-{kind}", m.start() + start, m.start() + end) for kind, start, end in entities(m[0], cue, value)]
         return strict + without_overlaps(more, strict)
 
     return find
