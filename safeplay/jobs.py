@@ -33,6 +33,7 @@ from safeplay.schemas import FACILITY_TABLE
 from safeplay.session import run_folder, stored
 from safeplay.sinks import files
 from safeplay.sinks.files import write_parquet
+from safeplay.sinks.keyed_store import BucketedTable
 from safeplay.sinks.releases import Releases
 from safeplay.sources.feeds import stream_source_path
 from safeplay.streaming import accidents as stream_accidents
@@ -460,18 +461,22 @@ def nearby_facility_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def facility_register_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The current facility register: the latest arrival of each serial wins."""
-    return history.facility_register(Register(spark, folder).facility_items)
+    """The current facility register, kept in a stored table pull by pull: the latest arrival of each serial wins."""
+    table = BucketedTable(spark, run_folder(spark, "facility_register"), "facility_id")
+    history.merge_new_pulls(table, Register(spark, folder).facility_items, history.merge_pulls_into_register)
+    return history.stored_register(table)
 
 
 def facility_change_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every version of each facility's feed fields with its validity interval."""
-    return history.facility_change_history(Register(spark, folder).facility_items)
+    """Every version of each facility's feed fields with its validity interval, kept in a stored table pull by pull."""
+    table = BucketedTable(spark, run_folder(spark, "facility_history"), "facility_id")
+    history.merge_new_pulls(table, Register(spark, folder).facility_items, history.merge_pulls_into_history)
+    return history.stored_history(table)
 
 
 def register_changes_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """New and changed facilities per pull day."""
-    return history.register_changes_by_day(facility_change_history(spark, folder))
+    return history.register_changes_by_day(history.facility_change_history(Register(spark, folder).facility_items))
 
 
 def geocode_addresses(spark: SparkSession, folder: str) -> DataFrame:

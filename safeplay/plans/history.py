@@ -1,4 +1,7 @@
-"""The current facility register and its version history.
+"""The current facility register and its version history, from a whole feed or from stored tables.
+
+Both can be kept in a stored table that takes the feed pull by pull, in any order
+(:func:`merge_new_pulls`); a pull is all rows with one ``fetched_at``.
 
 The register is kept as a small summary per (serial, field tuple): the
 first and last arrival of that tuple.  Merging a new pull is a union followed
@@ -8,6 +11,7 @@ Both aggregations are partial (map-side), so a serial re-sent many times
 costs one row per task before the shuffle.
 """
 
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -15,6 +19,7 @@ from pyspark.sql import functions as F
 
 from safeplay.functions import is_id, to_id
 from safeplay.schemas import FACILITY_FIELDS
+from safeplay.sinks.keyed_store import BucketedTable
 
 def _arrival() -> F.Column:
     return F.struct("fetched_at", "page_no", "item_pos")
@@ -64,21 +69,19 @@ def _same_fields(prev: str) -> F.Column:
 
 
 BLOCK = ["facility_id", "fetched_at", "page_no"]
+MARK_COLUMNS = ["facility_id", *FACILITY_FIELDS, "fetched_at", "page_no", "item_pos"]
 
 
-def facility_change_history(facility_items: DataFrame) -> DataFrame:
-    """One row per version of a serial's fields, with its validity interval.
-
-    A row starts a new version when its fields differ from the previous row
-    of the same serial in arrival order (null equals null); a change back to
-    earlier values is a new version.
+def _version_starts(rows: DataFrame) -> DataFrame:
+    """The rows that start a version: their fields differ from the previous row of
+    the same serial in arrival order (null equals null).
 
     The previous row is found in two levels so that no task holds all rows
     of one serial: first within a block (one serial on one delivered page,
     bounded by the page size), then, for the first row of each block, from
     the last row of the serial's preceding block, using one summary row per
     block.  Only rows that start a version reach the final numbering."""
-    rows = _valid_rows(facility_items).withColumn("fields", F.struct(*FACILITY_FIELDS))
+    rows = rows.withColumn("fields", F.struct(*FACILITY_FIELDS))
     in_block = Window.partitionBy(*BLOCK).orderBy("item_pos")
     rows = rows.withColumn("prev", F.lag("fields").over(in_block))
     blocks = rows.groupBy(*BLOCK).agg(F.max_by("fields", "item_pos").alias("last_fields"))
@@ -87,8 +90,13 @@ def facility_change_history(facility_items: DataFrame) -> DataFrame:
     firsts = (rows.where(F.col("prev").isNull()).join(blocks, BLOCK, "left")
               .withColumn("prev", F.col("prev_block")).drop("prev_block"))
     rows = rows.where(F.col("prev").isNotNull()).unionByName(firsts)
-    starts = (rows.where(F.col("prev").isNull() | ~_same_fields("prev"))
-              .select("facility_id", *FACILITY_FIELDS, "fetched_at", "page_no", "item_pos"))
+    return rows.where(F.col("prev").isNull() | ~_same_fields("prev")).select(*MARK_COLUMNS)
+
+
+def facility_change_history(facility_items: DataFrame) -> DataFrame:
+    """One row per version of a serial's fields, with its validity interval; a
+    change back to earlier values is a new version."""
+    starts = _version_starts(_valid_rows(facility_items))
     wv = Window.partitionBy("facility_id").orderBy("fetched_at", "page_no", "item_pos")
     versions = (starts.withColumn("version_no", F.row_number().over(wv))
                 .withColumn("valid_to", F.lead("fetched_at").over(wv)))
@@ -98,43 +106,58 @@ def facility_change_history(facility_items: DataFrame) -> DataFrame:
         F.col("valid_to").isNull().alias("is_current"))
 
 
-def merge_pull_into_register(store, pull_rows: DataFrame, pull_id: int) -> DataFrame:
-    """Merge one pull's facility rows into the stored register summary
-    (a ``VersionedTable``) and return the current register.  Merging a pull
-    twice, or pulls in any grouping, leaves the same register."""
-    store.commit(pull_id, lambda prev: tuple_summary(pull_rows) if prev is None
-                 else merge_summaries(prev, tuple_summary(pull_rows)))
-    return register_from_summary(store.read())
-
-
-HISTORY_COLUMNS = ["facility_id", "version_no", *FACILITY_FIELDS, "valid_from", "valid_to", "is_current"]
-
-
-def append_pull_to_history(history: DataFrame, pull_rows: DataFrame) -> DataFrame:
-    """The history after one more pull: new versions appended, and each
-    facility's current version closed when the pull changes it.
-
-    The pull must arrive after the rows already in ``history``.  A facility's
-    last row always carries its current version's fields, so that version
-    stands in for everything before the pull."""
-    current = history.where("is_current").select(
-        "facility_id", *FACILITY_FIELDS, F.col("version_no").alias("base_no"),
-        F.col("valid_from").alias("base_from"))
-    stand_in = current.select(
-        F.col("facility_id").cast("string").alias("facility_id"), *FACILITY_FIELDS,
-        F.lit(-1).alias("page_no"), F.lit(-1).alias("item_pos"), F.col("base_from").alias("fetched_at"))
-    new_versions = facility_change_history(stand_in.unionByName(pull_rows.select(*stand_in.columns)))
-    # Version 1 of a facility with history is its stand-in; later ones are new.
-    numbered = (new_versions.join(current.select("facility_id", "base_no"), "facility_id", "left")
-                .where(F.col("base_no").isNull() | (F.col("version_no") > 1))
-                .withColumn("version_no", (F.col("version_no") + F.coalesce(F.col("base_no") - 1, F.lit(0)))
-                            .cast("int")))
-    first_new = numbered.groupBy("facility_id").agg(F.min("valid_from").alias("closed_at"))
-    closed = (history.join(first_new, "facility_id", "left")
-              .withColumn("valid_to", F.when(F.col("is_current") & F.col("closed_at").isNotNull(),
-                                             F.col("closed_at")).otherwise(F.col("valid_to")))
-              .withColumn("is_current", F.col("valid_to").isNull()))
-    return closed.select(*HISTORY_COLUMNS).unionByName(numbered.select(*HISTORY_COLUMNS))
+def merge_pulls_into_register(table: BucketedTable, rows: DataFrame, pulls: Iterable[object] = ()) -> None:
+    """Merge the facility rows of some pulls into a stored register summary."""
+    table.merge(tuple_summary(rows), lambda stored, new: new if stored is None else merge_summaries(stored, new), pulls)
+
+
+def stored_register(table: BucketedTable) -> DataFrame:
+    """The current register of a table that :func:`merge_pulls_into_register` keeps."""
+    return register_from_summary(table.read())
+
+
+def _marks(facility_items: DataFrame) -> DataFrame:
+    """The rows that a stored history must remember: those that start a version, and each serial's first
+    row in each pull.  With the latter, a late pull can still split a version that spans it."""
+    rows = _valid_rows(facility_items)
+    first = rows.groupBy("facility_id", "fetched_at").agg(F.min(F.struct("page_no", "item_pos", *FACILITY_FIELDS)).alias("first"))
+    return _version_starts(rows).unionByName(first.select("facility_id", "fetched_at", "first.*")).distinct()
+
+
+def _with_versions(marks: DataFrame) -> DataFrame:
+    """Marks with the version that each belongs to, whether it starts it, and when that version ends."""
+    ahead = Window.partitionBy("facility_id").orderBy("fetched_at", "page_no", "item_pos")
+    back = Window.partitionBy("facility_id").orderBy(F.desc("fetched_at"), F.desc("page_no"), F.desc("item_pos"))
+    return (marks.withColumn("prev", F.lag(F.struct(*FACILITY_FIELDS)).over(ahead))
+            .withColumn("starts", F.col("prev").isNull() | ~_same_fields("prev")).drop("prev")
+            .withColumn("version_no", F.count_if("starts").over(ahead).cast("int"))
+            .withColumn("valid_to", F.last(F.when(F.col("starts"), F.col("fetched_at")), ignorenulls=True)
+                        .over(back.rowsBetween(Window.unboundedPreceding, -1))))
+
+
+def merge_pulls_into_history(table: BucketedTable, rows: DataFrame, pulls: Iterable[object] = ()) -> None:
+    """Merge the facility rows of some pulls into a stored history: new versions are added and the ones before
+    them closed.  A pull that comes late may also split a stored version, or change where it starts."""
+    table.merge(_marks(rows), lambda stored, new: _with_versions(
+        new if stored is None else stored.select(*MARK_COLUMNS).unionByName(new).distinct()), pulls)
+
+
+def stored_history(table: BucketedTable) -> DataFrame:
+    """All versions in a table that :func:`merge_pulls_into_history` keeps, as :func:`facility_change_history` gives them."""
+    return table.read().where("starts").select(
+        "facility_id", "version_no", *FACILITY_FIELDS, F.col("fetched_at").alias("valid_from"), "valid_to",
+        F.col("valid_to").isNull().alias("is_current"))
+
+
+def merge_new_pulls(table: BucketedTable, facility_items: DataFrame, merge: Callable, at_once: int = 30) -> None:
+    """Bring a stored register or history up to date with a feed by ``merge``, one of the two functions above.
+
+    Pulls already in the table are not read again.  A backlog is merged ``at_once`` pulls at a time, oldest first."""
+    merged = table.merged()
+    pulls = sorted(r[0] for r in facility_items.select("fetched_at").distinct().collect() if str(r[0]) not in merged)
+    for n in range(0, len(pulls), at_once):
+        some = pulls[n:n + at_once]
+        merge(table, facility_items.where(F.col("fetched_at").isin(some)), some)
 
 
 def register_changes_by_day(history: DataFrame) -> DataFrame:

@@ -70,25 +70,18 @@ def test_change_history_across_page_and_pull_boundaries(spark):
     assert got == [(1, "a", t1, t1), (2, "b", t1, t1), (3, "a", t1, t2), (4, "c", t2, None)]
 
 
-def test_pulls_merged_one_by_one_into_stored_tables(spark, sf0001, tmp_path):
-    from safeplay.sinks.keyed_store import VersionedTable
+def test_a_feed_merged_some_pulls_at_a_time_into_stored_tables(spark, sf0001, tmp_path):
+    from safeplay.sinks.keyed_store import BucketedTable
     from safeplay.sources.feeds import read_feed
     raw = read_feed(spark, sf0001, "facility_items")
-    days = sorted(r[0] for r in raw.select(F.to_date("fetched_at")).distinct().collect())
-    store = VersionedTable(spark, str(tmp_path / "register"))
-    kept = VersionedTable(spark, str(tmp_path / "history"))
-    for n, day in enumerate(days, 1):
-        pull = raw.where(F.to_date("fetched_at") == F.lit(day))
-        register = history.merge_pull_into_register(store, pull, n)
-        if n == 1:
-            kept.commit(n, lambda prev: history.facility_change_history(pull))
-        else:
-            kept.commit(n, lambda prev: history.append_pull_to_history(prev, pull))
-    register = history.merge_pull_into_register(store, pull, len(days))  # the last pull again
-    whole_register = history.facility_register(raw)
-    assert sorted(map(tuple, register.collect())) == sorted(map(tuple, whole_register.collect()))
-    whole_history = history.facility_change_history(raw)
-    assert sorted(map(tuple, kept.read().collect())) == sorted(map(tuple, whole_history.collect()))
+    register = BucketedTable(spark, str(tmp_path / "register"), "facility_id")
+    versions = BucketedTable(spark, str(tmp_path / "history"), "facility_id")
+    for items in (raw.where(F.col("fetched_at") < D(2026, 12, 20)), raw, raw):  # the last run finds nothing new
+        history.merge_new_pulls(register, items, history.merge_pulls_into_register, at_once=7)
+        history.merge_new_pulls(versions, items, history.merge_pulls_into_history, at_once=7)
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    assert rows(history.stored_register(register)) == rows(history.facility_register(raw))
+    assert rows(history.stored_history(versions)) == rows(history.facility_change_history(raw))
 
 
 def test_dimension_conflicts_match_brute_force(spark, odd):

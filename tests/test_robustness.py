@@ -9,7 +9,7 @@ from safeplay.functions import is_digits, is_id
 from safeplay.operators.components import connected_components
 from safeplay.plans import cleaning, history
 from safeplay.schemas import FEEDS
-from safeplay.sinks.keyed_store import KeyedStore, VersionedTable
+from safeplay.sinks.keyed_store import BucketedTable, KeyedStore
 from safeplay.sources.feeds import read_feed
 from safeplay.sources.xml_pages import parse_pages
 from safeplay.streaming import ingest
@@ -39,12 +39,48 @@ def test_pulls_merged_out_of_order_and_twice(spark, sf0001, tmp_path):
     raw = read_feed(spark, sf0001, "facility_items")
     days = sorted(r[0] for r in raw.select(F.to_date("fetched_at")).distinct().collect())[:3]
     pulls = {n: raw.where(F.to_date("fetched_at") == F.lit(day)) for n, day in enumerate(days, 1)}
-    store = VersionedTable(spark, str(tmp_path / "register"))
+    register = BucketedTable(spark, str(tmp_path / "register"), "facility_id")
+    versions = BucketedTable(spark, str(tmp_path / "history"), "facility_id")
     for n in (1, 3, 2, 3):
-        register = history.merge_pull_into_register(store, pulls[n], n)
-    whole = history.facility_register(raw.where(F.to_date("fetched_at").isin(days)))
-    assert sorted(map(tuple, register.collect())) == sorted(map(tuple, whole.collect()))
-    assert store.latest_version() == 3
+        history.merge_pulls_into_register(register, pulls[n], [n])
+        history.merge_pulls_into_history(versions, pulls[n], [n])
+    whole = raw.where(F.to_date("fetched_at").isin(days))
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    assert rows(history.stored_register(register)) == rows(history.facility_register(whole))
+    assert rows(history.stored_history(versions)) == rows(history.facility_change_history(whole))
+    assert register.latest_version() == versions.latest_version() == 3
+
+
+def test_a_late_pull_splits_and_joins_stored_versions(spark, tmp_path):
+    day = lambda n: dt.datetime(2026, 12, n)
+    columns = FEEDS["facility_items"]
+
+    def pull(n, *names):
+        rows = [{"facility_id": "5", "name": name, "page_no": 1, "item_pos": k, "fetched_at": day(n)} for k, name in enumerate(names)]
+        return spark.createDataFrame([tuple(r.get(c) for c in columns.names) for r in rows], columns)
+
+    table = BucketedTable(spark, str(tmp_path / "history"), "facility_id", n_buckets=4)
+    versions = lambda: sorted((r.version_no, r.name, r.valid_from.day, r.valid_to and r.valid_to.day, r.is_current)
+                              for r in history.stored_history(table).collect())
+    for n, name in ((1, "a"), (5, "a"), (9, "b")):
+        history.merge_pulls_into_history(table, pull(n, name), [n])
+    assert versions() == [(1, "a", 1, 9, False), (2, "b", 9, None, True)]
+    history.merge_pulls_into_history(table, pull(3, "b"), [3])  # splits the first version
+    assert versions() == [(1, "a", 1, 3, False), (2, "b", 3, 5, False), (3, "a", 5, 9, False), (4, "b", 9, None, True)]
+    history.merge_pulls_into_history(table, pull(7, "a", "b"), [7])  # the last version starts earlier
+    assert versions() == [(1, "a", 1, 3, False), (2, "b", 3, 5, False), (3, "a", 5, 7, False), (4, "b", 7, None, True)]
+
+
+def test_a_small_batch_rewrites_few_buckets(spark, tmp_path):
+    store = KeyedStore(spark, str(tmp_path / "t"), "k", [F.col("v").desc()], n_buckets=8)
+    store.upsert(spark.range(200).selectExpr("id k", "0 v"))
+    files = lambda: {str(p) for p in (tmp_path / "t" / "data").rglob("*.parquet")}
+    before = files()
+    store.upsert(spark.createDataFrame([(7, 1)], "k long, v int"))
+    assert len(before) >= 8 and len(files() - before) == 1
+    assert store.read().count() == 200 and store.read().where("v = 1").count() == 1
+    assert store.read(1).where("v = 1").isEmpty()
+    assert store.outdated(2) == [] and len(store.outdated(1)) == 1
 
 
 def test_a_new_stream_continues_a_stored_table(spark, tmp_path):
@@ -59,7 +95,7 @@ def test_an_unreadable_commit_list_stops_the_merge(spark, tmp_path):
     (tmp_path / "t" / "_commits").mkdir(parents=True)
     (tmp_path / "t" / "_commits" / "part-0.parquet").write_text("not a table")  # deliberately corrupt
     with pytest.raises(Exception):
-        VersionedTable(spark, str(tmp_path / "t")).commit(1, lambda previous: spark.range(1))
+        BucketedTable(spark, str(tmp_path / "t"), "id").merge(spark.range(1), lambda stored, new: new, [1])
 
 
 def test_a_pull_that_lands_late_is_staged_once(spark, sf0001, tmp_path):
