@@ -21,6 +21,7 @@ from safeplay.plans import (
     history,
     inspections,
     managers,
+    overview,
     prediction,
     quality,
     refresh,
@@ -479,6 +480,11 @@ def register_changes_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return history.register_changes_by_day(history.facility_change_history(Register(spark, folder).facility_items))
 
 
+def facility_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """One readable row per published facility, asked for in SQL over views of the published tables."""
+    return overview.ask(Register(spark, folder), "SELECT * FROM facility_overview")
+
+
 def geocode_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Missing coordinates of location rows filled from geocoder answers."""
     r = Register(spark, folder)
