@@ -16,12 +16,12 @@ def main(argv=None):
     parser.add_argument("job")
     parser.add_argument("feeds")
     parser.add_argument("output")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="by default as spark-submit sets it, else all local cores")
     args = parser.parse_args(argv)
     job = getattr(jobs, args.job, None)
     if not callable(job):
         parser.error(f"unknown job {args.job}")
-    spark = build_session(master=args.master)
+    spark = build_session(master=args.master, shuffle_partitions=None)
     job(spark, args.feeds).write.mode("overwrite").parquet(args.output)
     spark.stop()
 

@@ -35,12 +35,17 @@ CLUSTER_CONF = {
 
 
 def build_session(master="local[8]", app_name="safeplay", shuffle_partitions=8, extra=None):
-    """A session configured for the register's jobs (UI off, AQE on, UTC)."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """A session configured for the register's jobs (UI off, AQE on, UTC).
+
+    With None, the master or the number of shuffle partitions stays as spark-submit or the cluster sets it."""
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.setdefault("spark.driver.memory", "8g")
     conf.update(extra or {})
     for k, v in conf.items():
@@ -80,13 +85,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return _LOCAL_ROOTS[sc.applicationId]
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` write under the shared root."""
-    root = checkpoint_root(spark)
-    spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
-    return root
-
-
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared root."""
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
