@@ -5,7 +5,7 @@ and run as distributed Spark ML stages: feature assembly, hashing and the
 linear models are all executed by the cluster, never on the driver.
 """
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
     HashingTF,
@@ -22,13 +22,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from safeplay import vocabulary as V
-from safeplay.session import stored
+from safeplay.session import run_folder, stored
 
 
 def held_out(id_col: str) -> F.Column:
     return (F.col(id_col) % 5) == 0
 
 
+def trained(pipeline: Pipeline, rows: DataFrame, model_path: str = None) -> PipelineModel:
+    """The model learned from ``rows``, as saved under ``model_path`` (a new folder if not given).
+
+    A model fresh from training still holds its training summary and with it the
+    session, which cannot be sent to tasks once any query has observed metrics.
+    The saved model holds neither."""
+    path = model_path or run_folder(rows.sparkSession, "models")
+    pipeline.fit(rows).write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 # --- facility risk --------------------------------------------------------
 
 
@@ -83,12 +94,10 @@ def accident_risk_scores(facility_table, equipment_table, clean_inspections, acc
                          model_path: str = None) -> DataFrame:
     """risk_score in [0, 1] for every published facility; the model is
     trained on facilities whose id is not divisible by 5 and saved to
-    ``model_path`` when given."""
+    ``model_path`` (a new folder if not given)."""
     data = stored(risk_labels(facility_features(facility_table, equipment_table, clean_inspections), accident_table),
                   "accident_risk")
-    model = risk_pipeline().fit(data.where(~held_out("facility_id")))
-    if model_path:
-        model.write().overwrite().save(model_path)
+    model = trained(risk_pipeline(), data.where(~held_out("facility_id")), model_path)
     scored = model.transform(data)
     return scored.select("facility_id", vector_to_array("probability")[1].alias("risk_score"))
 
@@ -125,9 +134,7 @@ def _text(df: DataFrame) -> DataFrame:
 def accident_cause_classifier(accident_table: DataFrame, model_path: str = None) -> DataFrame:
     """Predicted cause code for each held-out accident (id divisible by 5)."""
     data = stored(_text(accident_table), "accident_causes")
-    model = cause_pipeline().fit(data.where(~held_out("accident_id")))
-    if model_path:
-        model.write().overwrite().save(model_path)
+    model = trained(cause_pipeline(), data.where(~held_out("accident_id")), model_path)
     labels = model.stages[0].labelsArray[0]
     to_code = IndexToString(inputCol="prediction", outputCol="predicted_cause", labels=labels)
     held = data.where(held_out("accident_id"))

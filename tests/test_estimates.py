@@ -1,5 +1,6 @@
 """Approximate jobs within their error bounds, and model quality on held-out rows."""
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from safeplay import jobs
@@ -64,6 +65,19 @@ def test_risk_score_auc_on_held_out_facilities(spark, sf001):
     assert prediction.auc(held) >= 0.62
 
 
+def test_risk_scores_in_a_session_that_has_observed_metrics(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    ids = spark.range(40).withColumnRenamed("id", "facility_id")
+    facilities = ids.select("facility_id", F.concat(F.lit("1-"), "facility_id").alias("facility_code"), *(
+        F.lit("A").alias(c) for c in ("setting", "mandate", "ownership", "place_code", "surface_code")))
+    scores = prediction.accident_risk_scores(
+        facilities, ids.withColumn("type_code", F.lit("S")), ids.withColumn("passed", F.lit("Y")),
+        facilities.where("facility_id % 2 = 0").select("facility_code"))
+    assert scores.where("risk_score between 0 and 1").count() == 40
+
+
 def test_cause_classifier_accuracy_on_held_out_accidents(spark, sf001):
     table = jobs.accident_table(spark, sf001)
     pred = jobs.accident_cause_classifier(spark, sf001)
