@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from safeplay.schemas import CONTRACTS, TableContract
+from safeplay.session import stored
 
 INT32_MIN, INT32_MAX = -(2 ** 31), 2 ** 31 - 1
 
@@ -35,10 +36,10 @@ def _row_rules(contract: TableContract, columns):
 
 
 def _with_key_count(df: DataFrame, contract: TableContract) -> DataFrame:
-    """Add ``key_rows``: how many rows share this row's key value.  Computed
-    by aggregating key counts and joining them back, so a hot key costs one
-    partial-aggregate row per task rather than a window over all its rows."""
-    counts = df.groupBy(*contract.key).agg(F.count(F.lit(1)).alias("key_rows"))
+    """Add ``key_rows``: how many rows share this row's key value, null if it
+    is the only one.  Only repeated keys are stored and joined back; they are
+    few as a rule, and Spark then sends them to the rows and moves no row."""
+    counts = stored(df.groupBy(*contract.key).agg(F.count(F.lit(1)).alias("key_rows")).where("key_rows > 1"), "repeated_keys")
     keyed = df.join(counts, [df[k].eqNullSafe(counts[k]) for k in contract.key], "left")
     return keyed.select(df["*"], counts["key_rows"])
 

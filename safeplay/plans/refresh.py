@@ -86,10 +86,12 @@ def _stage(spark, root, name, feeds, build, stop_before=None):
     return path
 
 
-def checked_write(df: DataFrame, path: str) -> tuple[int, int]:
-    """Writes a table flagged with ``broken_rule`` and returns its rows and its withheld rows, counted on the way."""
+def write_withheld(df: DataFrame, path: str) -> tuple[int, int]:
+    """Writes the rows of a table that have a ``broken_rule`` and returns the table's rows and its withheld rows,
+    counted on the way."""
     counts = Observation()
-    write_parquet(df.observe(counts, F.count(F.lit(1)).alias("rows"), F.count("broken_rule").alias("withheld")), path)
+    seen = df.observe(counts, F.count(F.lit(1)).alias("rows"), F.count("broken_rule").alias("withheld"))
+    write_parquet(seen.where(F.col("broken_rule").isNotNull()), path)
     return counts.get["rows"], counts.get["withheld"]
 
 
@@ -145,7 +147,7 @@ def daily_refresh(register, root: str, stop_before: str = None,
         counts = []
         for name in TABLE_KEYS:
             flagged = flag_violations(spark.read.parquet(f"{built_path}/{name}"), CONTRACTS[name])
-            counts.append((name, *checked_write(flagged, f"{path}/{name}")))
+            counts.append((name, *write_withheld(flagged, f"{path}/{name}")))
         write_parquet(spark.createDataFrame(counts, "table_name string, row_count bigint, withheld_rows bigint"),
                       f"{path}/_counts")
 
@@ -154,13 +156,15 @@ def daily_refresh(register, root: str, stop_before: str = None,
     incomplete = (spark.read.parquet(f"{staged}/completeness").where(~F.col("complete")).limit(1).count() > 0)
 
     def publish(path):
+        withheld_rows = {r.table_name: r.withheld_rows for r in spark.read.parquet(f"{checked}/_counts").collect()}
         for name, key in TABLE_KEYS.items():
             if name == "manager_table" and incomplete:
                 continue
-            flagged = spark.read.parquet(f"{checked}/{name}")
-            clean = flagged.where(F.col("broken_rule").isNull()).drop("broken_rule")
+            clean = spark.read.parquet(f"{built_path}/{name}")
+            if withheld_rows[name]:
+                clean = flag_violations(clean, CONTRACTS[name]).where(F.col("broken_rule").isNull()).drop("broken_rule")
             write_parquet(clean, f"{path}/parquet/{name}")
-            write_parquet(flagged.where(F.col("broken_rule").isNotNull()), f"{path}/withheld/{name}")
+            write_parquet(spark.read.parquet(f"{checked}/{name}"), f"{path}/withheld/{name}")
         for name, key in TABLE_KEYS.items():
             if name == "manager_table" and incomplete:
                 continue

@@ -4,6 +4,8 @@ push null filters and column pruning into the Parquet scans."""
 import pytest
 
 from safeplay import jobs
+from safeplay.plans.quality import flag_violations
+from safeplay.schemas import TableContract
 
 PLANNED = ["clean_facilities", "facility_table", "region_profile", "region_profile_literal", "accident_table",
            "equipment_type_counts", "accidents_by_region", "inspection_pass_rates", "nearby_facility_pairs",
@@ -40,3 +42,9 @@ def test_first_row_per_key_is_limited_before_the_shuffle(spark, sf0001):
     assert len(limits) >= 2 and exchanges
     # In the printed tree, the partial limit sits below (after) the exchange line.
     assert any(i > exchanges[0] for i in limits) and any(i < exchanges[0] for i in limits)
+
+
+def test_contract_check_moves_no_row(spark):
+    rows = spark.range(100).withColumnRenamed("id", "k")
+    text = plan_text(flag_violations(rows, TableContract("t", ["k"], not_null=[], max_length={}, int_columns=["k"])))
+    assert "hashpartitioning" not in text and "SortMergeJoin" not in text
