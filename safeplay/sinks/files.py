@@ -66,5 +66,8 @@ def json_lines(df: DataFrame, key: str) -> DataFrame:
 
 
 def write_json_lines(df: DataFrame, path: str, key: str) -> None:
-    """Write the table as JSON Lines (all values strings, null as "")."""
-    json_lines(df, key).select("line").write.mode("overwrite").text(path)
+    """Write the table as gzipped JSON Lines (all values strings, null as "").
+
+    Every line repeats the column names, so compressed copies take a small part
+    of the space; Spark and most other readers unpack them by their file name."""
+    json_lines(df, key).select("line").write.mode("overwrite").text(path, compression="gzip")

@@ -81,6 +81,14 @@ def test_json_lines_are_strings_with_empty_nulls(spark):
     assert json.loads(line)["description"] == 'say "hi"\n'
 
 
+def test_json_lines_are_stored_compressed(spark, tmp_path):
+    df = spark.createDataFrame([(1, "서울"), (2, None)], "accident_id long, description string")
+    files.write_json_lines(df, str(tmp_path / "lines"), "accident_id")
+    assert list((tmp_path / "lines").glob("part-*.gz")) and not list((tmp_path / "lines").glob("part-*.txt"))
+    assert sorted(r.value for r in spark.read.text(str(tmp_path / "lines")).collect()) == [
+        '{"accident_id":"1","description":"서울"}', '{"accident_id":"2","description":""}']
+
+
 def test_json_export_job(spark, sf0001):
     got = jobs.json_export(spark, sf0001)
     table = jobs.accident_table(spark, sf0001)
