@@ -32,11 +32,15 @@ ITEM_COLUMNS = {
 }
 
 
-def tag_names(pages: DataFrame) -> list[str]:
-    """Every tag name that occurs in the pages.  Each task reports distinct names only, and a
+def tag_names(pages: DataFrame) -> dict[str, list[str]]:
+    """Every tag name that occurs in the pages of each feed.  Each task reports distinct names only, and a
     service has a few dozen, whatever the number of pages."""
     names = F.array_distinct(F.regexp_extract_all("body", F.lit(r"<([^\s/>!?]+)"), F.lit(1)))
-    return sorted(r.tag for r in pages.where("http_status = 200").select(F.explode(names).alias("tag")).distinct().collect())
+    found = pages.where("http_status = 200 and feed is not null").select("feed", F.explode(names).alias("tag")).distinct()
+    tags = {}
+    for r in found.orderBy("feed", "tag").collect():
+        tags.setdefault(r.feed, []).append(r.tag)
+    return tags
 
 
 def scan_items(pages: DataFrame, completeness: DataFrame, tags: list[str]) -> DataFrame:
@@ -67,8 +71,11 @@ def scanned_fields(pages: DataFrame) -> DataFrame:
     later steps read no page again.  The report of all scans, incomplete ones
     included, is stored beside it."""
     tags = tag_names(pages)
-    items = scan_items(pages, stored(feed_completeness(pages), "scan_reports"), tags)
-    fields = F.array(*(F.struct(F.lit(tag).alias("field"), _text(tag).alias("value")) for tag in tags))
+    items = scan_items(pages, stored(feed_completeness(pages), "scan_reports"), sorted(set().union(*tags.values())))
+    # An item is only asked for the tags of its own feed.
+    fields = F.coalesce(*(
+        F.when(F.col("feed") == feed, F.array(*(F.struct(F.lit(tag).alias("field"), _text(tag).alias("value")) for tag in names)))
+        for feed, names in tags.items()))
     return stored(items.select("feed", "pull_id", "page_no", "item_pos", F.inline(fields))
                   .where("value is not null"), "scanned_fields")
 

@@ -5,6 +5,7 @@ import pytest
 
 from safeplay import jobs
 from safeplay.plans.quality import flag_violations
+from safeplay.plans.scans import scan_items
 from safeplay.schemas import TableContract
 
 PLANNED = ["clean_facilities", "facility_table", "region_profile", "region_profile_literal", "accident_table",
@@ -48,3 +49,9 @@ def test_contract_check_moves_no_row(spark):
     rows = spark.range(100).withColumnRenamed("id", "k")
     text = plan_text(flag_violations(rows, TableContract("t", ["k"], not_null=[], max_length={}, int_columns=["k"])))
     assert "hashpartitioning" not in text and "SortMergeJoin" not in text
+
+
+def test_scanned_pages_are_parsed_once(spark, sf0001):
+    pages = spark.read.parquet(f"{sf0001}/feed_pages.parquet")
+    complete = pages.select("feed", "pull_id", (pages.http_status == 200).alias("complete"))
+    assert plan_text(scan_items(pages, complete, ["code"])).count("from_xml") == 1
