@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from safeplay.operators.dedup import first_per_key
 from safeplay.plans.regions import region_list, with_region
 from safeplay.schemas import MANAGER_TAGS
+from safeplay.session import stored
 from safeplay.sources.xml_pages import parse_bodies
 
 
@@ -31,14 +32,16 @@ def shared_managers(clean_managers: DataFrame) -> DataFrame:
 
 def feed_completeness(feed_pages: DataFrame) -> DataFrame:
     """Each paged scan against its stated total: expected, received and
-    missing pages, items received and whether the pull is complete."""
+    missing pages, items received and whether the pull is complete.
+
+    Pages are parsed once; their counts are stored, as several steps read them."""
     parsed = parse_bodies(feed_pages, [t for t, _ in MANAGER_TAGS])
     usable = parsed.where("usable").select(
         "feed", "pull_id", "page_no", "fetched_at",
         F.col("doc.body.totalCount").try_cast("bigint").alias("total"),
         F.col("doc.body.numOfRows").try_cast("int").alias("size"),
         F.coalesce(F.size(F.col("doc.body.items.item")), F.lit(0)).alias("items"))
-    usable = usable.withColumn("items", F.when(F.col("items") < 0, 0).otherwise(F.col("items")))
+    usable = stored(usable.withColumn("items", F.when(F.col("items") < 0, 0).otherwise(F.col("items"))), "page_counts")
     chosen = first_per_key(usable, ["feed", "pull_id", "page_no"], [F.col("fetched_at").desc()])
     stated = usable.groupBy("feed", "pull_id").agg(
         F.max("total").alias("total_count"), F.max("size").alias("page_size"))

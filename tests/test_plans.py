@@ -4,6 +4,7 @@ push null filters and column pruning into the Parquet scans."""
 import pytest
 
 from safeplay import jobs
+from safeplay.plans.managers import feed_completeness
 from safeplay.plans.quality import flag_violations
 from safeplay.plans.scans import scan_items
 from safeplay.schemas import TableContract
@@ -55,3 +56,7 @@ def test_scanned_pages_are_parsed_once(spark, sf0001):
     pages = spark.read.parquet(f"{sf0001}/feed_pages.parquet")
     complete = pages.select("feed", "pull_id", (pages.http_status == 200).alias("complete"))
     assert plan_text(scan_items(pages, complete, ["code"])).count("from_xml") == 1
+
+
+def test_completeness_reads_stored_page_counts(spark, sf0001):
+    assert "from_xml" not in plan_text(feed_completeness(spark.read.parquet(f"{sf0001}/feed_pages.parquet")))
