@@ -6,6 +6,7 @@ import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from safeplay import jobs
 from safeplay.context import Register
@@ -67,6 +68,23 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     assert spark.read.text(f"{root}/single").inputFiles().__len__() == 1
 
 
+@pytest.mark.parametrize("piece_bytes", [7, 40, 300])
+def test_a_large_csv_file_is_read_in_pieces(spark, tmp_path, piece_bytes):
+    # Text values made up for the test; pieces begin inside quotes, between doubled quotes and in blank lines.
+    texts = ['one\ntwo', '"', '""\n"', "\n\n\n", '\n"\n', 'a,b\r\n"c"\r', "서울\n\n중구,\n",
+             " x ", None, "back\\", "#", '","', "\r", "plain"]
+    rows = [(n, texts[n % 14], texts[n * 5 % 13], None if n % 3 else n / 7) for n in range(182)]
+    schema = StructType.fromDDL("id long, first string, second string, share double")
+    files.write_csv(spark.createDataFrame(rows, schema), str(tmp_path / "single"), single_file=True, sort_by="id")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", piece_bytes)
+    try:
+        assert files.csv_lines(spark, str(tmp_path / "single")).select("piece").distinct().count() > 5
+        back = files.read_large_csv(spark, str(tmp_path / "single"), schema)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(map(tuple, back.collect())) == rows
+
+
 def test_csv_export_job_reads_back_the_facility_table(spark, sf0001):
     assert rows_of_spark(jobs.csv_export_roundtrip(spark, sf0001)) == rows_of_spark(jobs.facility_table(spark, sf0001))
 
